@@ -123,3 +123,164 @@ def invalid_post_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collected rows whose line is not a written-out bytes literal."""
     corpus = _corpus(spark, tables_dir)
     return corpus.where(~T.is_post_literal("line")).select(*POST_COLUMNS)
+
+
+# ---- DuckDB statements of the same reports (tables registered as views by name) ----
+
+_WS = r"[ \t\n\x0B\f\r]"
+
+
+def _duckdb_clean(expr: str) -> str:
+    """The cleaning rules as nested DuckDB calls (RE2 syntax, explicit whitespace class)."""
+
+    def rx(e: str, pattern: str) -> str:
+        return f"regexp_replace({e}, '{pattern.replace(chr(39), chr(39) * 2)}', '', 'g')"
+
+    def lit(e: str, text: str) -> str:
+        return f"replace({e}, '{text.replace(chr(39), chr(39) * 2)}', '')"
+
+    e = rx(expr, T.URL_RULE)
+    for rule in T.BYTE_ESCAPE_RULES:
+        e = rx(e, rule)
+    e = rx(e, T.DIGIT_PUNCT_RULE)
+    for text in T.QUOTE_LITERALS:
+        e = lit(e, text)
+    for rule in T.RUN_RULES:
+        e = rx(e, rule.replace(r"\s", _WS))
+    for text in T.WORD_LITERALS:
+        e = lit(e, text)
+    e = rx(e, T.MENTION_RULE.replace(r"\s", _WS))
+    return f"lower({e})"
+
+
+_FILM_LINES = "SELECT file_name, line FROM post_lines WHERE ends_with(file_name, '.txt')"
+_TITLE = r"regexp_replace(regexp_extract(file_name, '^[^_]*_(.*)$', 1), '\.txt$', '')"
+_RUNS = f"""runs AS (
+  SELECT file_name, line, {_duckdb_clean('line')} AS cleaned
+  FROM (SELECT DISTINCT file_name, line FROM ({_FILM_LINES})))"""
+_TAGS = f"""{_RUNS},
+tags AS (
+  SELECT file_name, unnest(regexp_extract_all(cleaned, '#[A-Za-z0-9_]+')) AS tag FROM runs),
+plain AS (SELECT file_name, tag FROM tags WHERE regexp_full_match(tag, '#[A-Za-z0-9]+'))"""
+_LABELS = f"""cleaned AS (
+  SELECT DISTINCT file_name, {_duckdb_clean('line')} AS cleaned FROM ({_FILM_LINES})),
+stripped AS (
+  SELECT file_name, cleaned, regexp_replace(cleaned, '#[A-Za-z0-9]+', '', 'g') AS stripped
+  FROM cleaned),
+labels AS (
+  SELECT file_name, cleaned, stripped,
+    CASE WHEN EXISTS (SELECT 1 FROM lexicon l WHERE l.polarity = 'positive'
+                      AND contains(s.stripped, l.term)) THEN 'positive'
+         WHEN EXISTS (SELECT 1 FROM lexicon l WHERE l.polarity = 'negative'
+                      AND contains(s.stripped, l.term)) THEN 'negative'
+         ELSE 'neutral' END AS label
+  FROM stripped s)"""
+_COUNTS = f"""{_LABELS},
+counts AS (
+  SELECT file_name,
+    count(*) FILTER (WHERE label = 'positive')::BIGINT AS positive,
+    count(*) FILTER (WHERE label = 'negative')::BIGINT AS negative,
+    count(*) FILTER (WHERE label = 'neutral')::BIGINT AS neutral,
+    count(*)::BIGINT AS total
+  FROM labels GROUP BY file_name)"""
+_VALID_LITERAL = ("(length(line) >= 3 AND ((starts_with(line, 'b''') AND ends_with(line, ''''))"
+                  " OR (starts_with(line, 'b\"') AND ends_with(line, '\"'))))")
+
+CLEAN_POSTS_SQL = f"""
+SELECT line, {_duckdb_clean('line')} AS cleaned FROM (SELECT DISTINCT line FROM post_lines)"""
+
+POST_CLEANING_RUN_SQL = f"""
+WITH {_RUNS}
+SELECT file_name, split_part(file_name, '_', 1) AS genre, {_TITLE} AS title, line, cleaned,
+       regexp_extract_all(cleaned, '#[A-Za-z0-9_]+') AS tags
+FROM runs"""
+
+HASHTAG_COUNTS_SQL = f"""
+WITH {_TAGS}
+SELECT tag, count(*)::BIGINT AS n FROM plain GROUP BY tag"""
+
+HASHTAG_TREND_REPORT_SQL = f"""
+WITH {_TAGS},
+counts AS (SELECT tag, count(*)::BIGINT AS n FROM plain GROUP BY tag)
+SELECT rank::INT AS rank, tag, n FROM (
+  SELECT row_number() OVER (ORDER BY n DESC, tag) AS rank, tag, n FROM counts)
+WHERE rank <= 5"""
+
+GENRE_HASHTAG_TRENDS_SQL = f"""
+WITH {_TAGS},
+counts AS (SELECT split_part(file_name, '_', 1) AS genre, tag, count(*)::BIGINT AS n
+           FROM plain GROUP BY 1, 2)
+SELECT genre, rank::INT AS rank, tag, n FROM (
+  SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY n DESC, tag) AS rank, tag, n
+  FROM counts)
+WHERE rank <= 5"""
+
+SENTIMENT_LABEL_SQL = f"""
+WITH {_LABELS}
+SELECT file_name, cleaned, stripped, label FROM labels"""
+
+_VERDICT = """CASE
+    WHEN (neutral > positive OR neutral > negative) AND positive >= neutral // 2
+      THEN 'well_received'
+    WHEN neutral > positive OR neutral > negative THEN 'weak_opinion'
+    WHEN positive > negative THEN 'well_received'
+    WHEN negative > positive THEN 'poorly_received'
+    ELSE 'undecided' END"""
+
+FILM_SENTIMENT_REPORT_SQL = f"""
+WITH {_COUNTS}
+SELECT file_name, split_part(file_name, '_', 1) AS genre, {_TITLE} AS title,
+       positive, negative, neutral, total, {_VERDICT} AS verdict
+FROM counts"""
+
+GENRE_POPULARITY_REPORT_SQL = f"""
+WITH {_COUNTS},
+pooled AS (
+  SELECT split_part(file_name, '_', 1) AS genre, sum(positive)::BIGINT AS positive,
+         sum(total)::BIGINT AS total
+  FROM counts GROUP BY 1),
+scored AS (SELECT genre, positive, total, ((positive * 100) // total)::BIGINT AS pct FROM pooled)
+SELECT genre, positive, total, pct,
+  row_number() OVER (ORDER BY pct DESC,
+    CASE genre WHEN 'KidsMovie' THEN 0 WHEN 'ActionMovie' THEN 1 WHEN 'ComedyMovie' THEN 2
+               WHEN 'SciFiMovie' THEN 3 ELSE 4 END, genre) = 1 AS is_top
+FROM scored"""
+
+HASHTAG_SENTIMENT_SQL = f"""
+WITH {_LABELS},
+tagged AS (
+  SELECT label, unnest(list_distinct(regexp_extract_all(cleaned, '#[A-Za-z0-9_]+'))) AS tag
+  FROM labels)
+SELECT tag,
+  count(*) FILTER (WHERE label = 'positive')::BIGINT AS positive,
+  count(*) FILTER (WHERE label = 'negative')::BIGINT AS negative,
+  count(*) FILTER (WHERE label = 'neutral')::BIGINT AS neutral,
+  count(*)::BIGINT AS total
+FROM tagged WHERE regexp_full_match(tag, '#[A-Za-z0-9]+') GROUP BY tag"""
+
+FILTER_POSTS_SQL = f"""
+SELECT post_id, file_name, line, lang, created_at, fetched_at FROM post_lines
+WHERE lang = '{SEARCH_LANG}' AND created_at >= TIMESTAMP '{SEARCH_SINCE}'
+  AND len(list_filter(regexp_extract_all(line, '#[A-Za-z0-9_]+'),
+                      lambda t: lower(t) = '{SEARCH_TAG}')) > 0"""
+
+EXTRACT_URLS_SQL = r"""
+WITH u AS (
+  SELECT post_id, file_name,
+         regexp_extract_all(line, '(https?://|www\.)[^ \t\n\x0B\f\r''"]+') AS urls
+  FROM post_lines),
+i AS (SELECT post_id, file_name, urls, unnest(generate_series(1, len(urls))) AS k FROM u)
+SELECT post_id, file_name, (k - 1)::INT AS pos, urls[k] AS url FROM i"""
+
+INVALID_POST_LINES_SQL = f"""
+SELECT post_id, file_name, line, lang, created_at, fetched_at FROM post_lines
+WHERE NOT {_VALID_LITERAL}"""
+
+# Streams, after the whole table has arrived, equal these batch results.
+STREAM_FILM_SENTIMENT_COUNTS_SQL = f"""
+WITH {_COUNTS}
+SELECT file_name, positive, negative, neutral, total FROM counts"""
+
+POST_INGEST_STREAM_SQL = f"""
+SELECT DISTINCT post_id, file_name, line, lang, created_at, fetched_at FROM post_lines
+WHERE {_VALID_LITERAL}"""
