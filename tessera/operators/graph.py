@@ -240,8 +240,9 @@ def forest_preorder(nodes: DataFrame, parent: Column) -> DataFrame:
     linked = with_parent.join(
         nodes.select(F.col("id").alias("parent"), F.lit(True).alias("_is_node")), "parent",
         "left")
-    linked = _cut(linked.select("id", F.when(F.col("_is_node"), F.col("parent"))
-                                .alias("parent")))
+    # A node that would be its own parent (such as 0 under ``div``) is a root.
+    own = F.col("_is_node") & (F.col("parent") != F.col("id"))
+    linked = _cut(linked.select("id", F.when(own, F.col("parent")).alias("parent")))
     frontier = linked.where(F.col("parent").isNull()).select(
         "id", F.col("id").alias("root"), F.lit(0).alias("depth"), F.array("id").alias("path"))
     frontier = _cut(frontier)

@@ -167,3 +167,71 @@ def threshold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pr_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Me.pr_curve(Me.by_threshold(_screened(spark, tables_dir)))
+
+
+# ---- DuckDB statements of the same reports (tables registered as views by name) ----
+
+_SCREENED = f"""screened AS (
+  SELECT outcome AS label, CASE WHEN glucose >= {GLUCOSE_CUTOFF} THEN 1 ELSE 0 END AS prediction,
+         glucose::DOUBLE AS score
+  FROM health_records)"""
+_THRESHOLDS = f"""{_SCREENED},
+per AS (SELECT score AS threshold, sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS pos,
+               sum(CASE WHEN label = 1 THEN 0 ELSE 1 END) AS neg
+        FROM screened GROUP BY score),
+cum AS (SELECT threshold,
+               sum(pos) OVER (ORDER BY threshold DESC) AS tp,
+               sum(neg) OVER (ORDER BY threshold DESC) AS fp,
+               row_number() OVER (ORDER BY threshold DESC) AS k,
+               (SELECT sum(pos) FROM per) AS p
+        FROM per)"""
+
+SCAN_LIBSVM_SQL = f"""
+SELECT line, split_part(trim(line), ' ', 1)::DOUBLE AS label,
+       list_transform(p, lambda x: split_part(x, ':', 1)::INT - 1) AS indices,
+       list_transform(p, lambda x: split_part(x, ':', 2)::DOUBLE) AS values,
+       {NUM_FEATURES} AS num_features
+FROM (SELECT line, list_filter(string_split(trim(line), ' ')[2:], lambda x: x <> '') AS p
+      FROM libsvm_lines)"""
+
+ACCURACY_SQL = f"""
+WITH {_SCREENED}
+SELECT count(*)::BIGINT AS n, avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS accuracy,
+       1.0 - avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS error
+FROM screened"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH {_SCREENED}
+SELECT label::BIGINT AS label, prediction::BIGINT AS prediction, count(*)::BIGINT AS n
+FROM screened GROUP BY 1, 2"""
+
+THRESHOLD_METRICS_SQL = f"""
+WITH {_THRESHOLDS}
+SELECT threshold, tp / (tp + fp) AS precision,
+       CASE WHEN p > 0 THEN tp / p ELSE 0.0 END AS recall
+FROM cum"""
+
+PR_CURVE_SQL = f"""
+WITH {_THRESHOLDS},
+pts AS (SELECT k::INT AS point, CASE WHEN p > 0 THEN tp / p ELSE 0.0 END AS recall,
+               tp / (tp + fp) AS precision FROM cum)
+SELECT point, recall, precision FROM pts
+UNION ALL
+SELECT 0, 0.0, precision FROM pts WHERE point = 1"""
+
+
+
+def _distance_sql(centre: str) -> str:
+    return " + ".join(f"(h.{m}::DOUBLE - {centre}.{m}) * (h.{m}::DOUBLE - {centre}.{m})"
+                      for m in MEASUREMENTS)
+
+
+def _centre_sql(outcome: int) -> str:
+    cols = ", ".join(f"avg({m}::DOUBLE) AS {m}" for m in MEASUREMENTS)
+    return f"SELECT {cols} FROM health_records WHERE outcome = {outcome}"
+
+
+KMEANS_COST_SQL = f"""
+WITH c0 AS ({_centre_sql(0)}), c1 AS ({_centre_sql(1)})
+SELECT sum(least({_distance_sql("c0")}, {_distance_sql("c1")})) AS cost
+FROM health_records h, c0, c1"""

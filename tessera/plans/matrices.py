@@ -28,3 +28,16 @@ def edges_from_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Directed edges of N read as an adjacency matrix (one per non-zero cell)."""
     return G.edges_from_cells(_cells(spark, tables_dir, "N")).select(
         F.col("src").cast("bigint"), F.col("dst").cast("bigint"))
+
+
+# ---- DuckDB statements of the same reports (tables registered as views by name) ----
+
+MATRIX_MULTIPLY_JOB_SQL = f"""
+WITH m AS (SELECT i, j, sum(v) AS v FROM matrix_cells WHERE matrix = 'M' GROUP BY i, j),
+n AS (SELECT i AS j, j AS k, sum(v) AS v FROM matrix_cells WHERE matrix = 'N' GROUP BY i, j)
+SELECT m.i, n.k, sum(m.v * n.v) AS v FROM m JOIN n ON m.j = n.j
+GROUP BY m.i, n.k HAVING abs(sum(m.v * n.v)) > {ZERO_TOLERANCE}"""
+
+EDGES_FROM_MATRIX_SQL = """
+SELECT i AS src, j AS dst FROM matrix_cells WHERE matrix = 'N'
+GROUP BY i, j HAVING sum(v) <> 0"""

@@ -144,3 +144,99 @@ def merge_sort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     trips = _trips(spark, tables_dir).select("duration_sec")
     return R.with_global_position(trips, [F.col("duration_sec").asc()], "pos").select(
         "pos", "duration_sec")
+
+
+# ---- DuckDB statements of the same reports (tables registered as views by name) ----
+
+_ROUTES = """routes AS (
+  SELECT start_station AS src, end_station AS dst, count(*)::BIGINT AS n FROM trips
+  WHERE end_station IS NOT NULL GROUP BY 1, 2)"""
+_IN = ("SELECT end_station AS id, count(*)::BIGINT AS in_degree FROM trips "
+       "WHERE end_station IS NOT NULL GROUP BY 1")
+_OUT = ("SELECT start_station AS id, count(*)::BIGINT AS out_degree FROM trips "
+        "WHERE start_station IS NOT NULL GROUP BY 1")
+_DEGREE = """SELECT id, count(*)::BIGINT AS degree FROM (
+  SELECT start_station AS id FROM trips UNION ALL SELECT end_station FROM trips)
+WHERE id IS NOT NULL GROUP BY id"""
+
+GRAPH_BUILD_SQL = """
+SELECT DISTINCT station_id, name AS id, lat, long, dockcount, landmark, installation
+FROM stations"""
+
+STATION_GRAPH_REPORT_SQL = """
+SELECT (SELECT count(*) FROM (SELECT DISTINCT * FROM stations))::BIGINT AS n_vertices,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM stations))::BIGINT AS n_distinct_vertices,
+       (SELECT count(*) FROM trips)::BIGINT AS n_edges,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM trips))::BIGINT AS n_distinct_edges,
+       (SELECT count(*) FROM trips)::BIGINT AS n_trips"""
+
+IN_DEGREE_SQL = _IN
+OUT_DEGREE_SQL = _OUT
+DEGREE_SQL = _DEGREE
+
+TOP_DEGREE_SQL = f"""
+WITH d AS (
+  SELECT 'in' AS kind, id, in_degree AS degree FROM ({_IN})
+  UNION ALL SELECT 'out', id, out_degree FROM ({_OUT})
+  UNION ALL SELECT 'total', id, degree FROM ({_DEGREE}))
+SELECT kind, rank::INT AS rank, id, degree FROM (
+  SELECT kind, row_number() OVER (PARTITION BY kind ORDER BY degree DESC, id) AS rank, id,
+         degree FROM d)
+WHERE rank <= 5"""
+
+RECIPROCAL_EDGES_SQL = f"""
+WITH {_ROUTES},
+v AS (SELECT name AS id, count(*)::BIGINT AS nv FROM (SELECT DISTINCT * FROM stations)
+      GROUP BY name)
+SELECT r1.src AS a, r1.dst AS b, r1.n AS n_ab, r2.n AS n_ba,
+       (r1.n * r2.n * va.nv * vb.nv)::BIGINT AS matches
+FROM routes r1 JOIN routes r2 ON r1.src = r2.dst AND r1.dst = r2.src
+JOIN v va ON va.id = r1.src JOIN v vb ON vb.id = r1.dst"""
+
+TOP_ROUTES_SQL = f"""
+WITH {_ROUTES}
+SELECT rank::INT AS rank, src, dst, n FROM (
+  SELECT row_number() OVER (ORDER BY n DESC, src, dst) AS rank, src, dst, n FROM routes)
+WHERE rank <= 10"""
+
+DEGREE_RATIO_SQL = f"""
+WITH r AS (
+  SELECT i.id, in_degree, out_degree, in_degree::DOUBLE / out_degree::DOUBLE AS ratio
+  FROM ({_IN}) i JOIN ({_OUT}) o ON i.id = o.id)
+SELECT rank::INT AS rank, id, in_degree, out_degree, ratio FROM (
+  SELECT row_number() OVER (ORDER BY ratio DESC, id) AS rank, * FROM r)
+WHERE rank <= 10"""
+
+JOIN_INNER_SQL = """
+SELECT t.trip_id, t.start_terminal, t.start_station, s.name, s.landmark, s.dockcount
+FROM trips t JOIN stations s ON t.start_terminal = s.station_id"""
+
+PROJECT_EXPR_SQL = """
+SELECT station_id, dockcount, (dockcount * dockcount)::BIGINT AS dockcount_sq FROM stations"""
+
+PROJECT_CONCAT_SQL = """
+SELECT station_id, lat::VARCHAR || ' ' || long::VARCHAR AS location FROM stations"""
+
+DISTINCT_VALUES_SQL = "SELECT DISTINCT dockcount FROM stations"
+
+FOREST_PREORDER_SQL = """
+WITH RECURSIVE nodes AS (SELECT DISTINCT station_id AS id FROM stations),
+linked AS (
+  SELECT n.id, CASE WHEN p.id IS NOT NULL AND p.id <> n.id THEN p.id END AS parent
+  FROM nodes n LEFT JOIN nodes p ON p.id = n.id // 4),
+walk(id, root, depth, path) AS (
+  SELECT id, id, 0, [id] FROM linked WHERE parent IS NULL
+  UNION ALL
+  SELECT l.id, w.root, w.depth + 1, list_append(w.path, l.id)
+  FROM linked l JOIN walk w ON l.parent = w.id)
+SELECT id, root, depth::INT AS depth, path, row_number() OVER (ORDER BY path)::BIGINT AS seq
+FROM walk"""
+
+SECONDARY_SORT_JOB_SQL = """
+SELECT start_terminal,
+       row_number() OVER (PARTITION BY start_terminal ORDER BY duration_sec)::BIGINT AS pos,
+       duration_sec
+FROM trips"""
+
+MERGE_SORT_JOB_SQL = """
+SELECT row_number() OVER (ORDER BY duration_sec)::BIGINT AS pos, duration_sec FROM trips"""

@@ -70,3 +70,34 @@ def union_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     first5 = R.first_n(survey, 5, table_order())
     first10 = R.first_n(survey, 10, table_order())
     return R.union_all(first5, first10).orderBy(F.col("country").asc_nulls_first())
+
+
+# ---- DuckDB statements of the same reports (tables registered as views by name) ----
+
+_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in SURVEY_COLUMNS)
+_ANSWERS = ", ".join(c for c in SURVEY_COLUMNS if c != "comments")
+_ALL = ", ".join(SURVEY_COLUMNS)
+
+SURVEY_SQL_REPORT_SQL = rf"""
+SELECT (SELECT count(*) FROM survey_responses)::BIGINT AS n_rows,
+       (SELECT count(*) FROM (SELECT 1 FROM survey_responses GROUP BY {_ANSWERS}
+                              HAVING count(*) > 1))::BIGINT AS n_duplicate_groups,
+       (SELECT max(age) FROM survey_responses) AS max_age,
+       (SELECT avg(CASE WHEN regexp_full_match(trim(age), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+                        THEN trim(age)::DOUBLE END) FROM survey_responses) AS avg_age"""
+
+DUPLICATE_GROUPS_SQL = """
+SELECT submitted_at, country, count(*)::BIGINT AS n FROM survey_responses
+GROUP BY submitted_at, country HAVING count(*) > 1"""
+
+COUNT_NONNULL_BY_SQL = """
+SELECT treatment, count(country)::BIGINT AS n FROM survey_responses GROUP BY treatment"""
+
+NTH_ROW_SQL = f"SELECT {_ALL} FROM survey_responses ORDER BY {_ORDER} LIMIT 1 OFFSET 12"
+
+UNION_ALL_SQL = f"""
+SELECT * FROM (
+  (SELECT {_ALL} FROM survey_responses ORDER BY {_ORDER} LIMIT 5)
+  UNION ALL
+  (SELECT {_ALL} FROM survey_responses ORDER BY {_ORDER} LIMIT 10))
+ORDER BY country ASC NULLS FIRST"""

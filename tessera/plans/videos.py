@@ -59,3 +59,32 @@ def top_rated(spark: SparkSession, tables_dir: str) -> DataFrame:
     means = mean_ratings(_lines(spark, tables_dir))
     order = [F.round("mean_rating", 9).desc(), F.col("video_id").asc()]
     return R.top_k(means, 10, order).select("rank", "video_id", "mean_rating")
+
+
+# ---- DuckDB statements of the same reports (tables registered as views by name) ----
+
+_FIELDS = "SELECT string_split(line, chr(9)) AS f FROM video_lines"
+_VALID = f"SELECT f FROM ({_FIELDS}) WHERE len(f) > 5"
+_CATEGORIES = f"SELECT f[2] AS category, count(*)::BIGINT AS n FROM ({_VALID}) GROUP BY 1"
+_MEANS = rf"""SELECT f[1] AS video_id, avg(f[3]::DOUBLE) AS mean_rating FROM ({_VALID})
+WHERE regexp_full_match(f[3], '-?[0-9]+(\.[0-9]*)?|-?\.[0-9]+') GROUP BY 1"""
+
+SCAN_DELIMITED_SQL = f"""
+SELECT f[1] AS video_id, f[2] AS category, f[3] AS rating, len(f)::INT AS n_fields
+FROM ({_FIELDS})"""
+
+VIDEO_CATEGORY_JOB_SQL = _CATEGORIES
+VIDEO_RATING_JOB_SQL = _MEANS
+
+TOP_CATEGORIES_SQL = f"""
+SELECT rank::INT AS rank, category, n FROM (
+  SELECT row_number() OVER (ORDER BY n DESC, category) AS rank, category, n
+  FROM ({_CATEGORIES}))
+WHERE rank <= 5"""
+
+TOP_RATED_SQL = f"""
+SELECT rank::INT AS rank, video_id, mean_rating FROM (
+  SELECT row_number() OVER (ORDER BY round(mean_rating, 9) DESC, video_id) AS rank,
+         video_id, mean_rating
+  FROM ({_MEANS}))
+WHERE rank <= 10"""

@@ -40,3 +40,43 @@ def first_n(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokens = tokenize(spark, tables_dir)
     order = [F.col("file_name").asc(), F.col("line_no").asc(), F.col("pos").asc()]
     return R.top_k(tokens, 10, order).select("rank", "file_name", "line_no", "pos", "word")
+
+
+# ---- DuckDB statements of the same reports (tables registered as views by name) ----
+
+_TOKENS = """tokens AS (
+  SELECT file_name, line_no, (k - 1)::INT AS pos, t[k] AS word FROM (
+    SELECT file_name, line_no, t, unnest(generate_series(1, len(t))) AS k FROM (
+      SELECT file_name, line_no,
+             list_filter(string_split(line, ' '), lambda x: x <> '') AS t
+      FROM log_lines)))"""
+
+TOKENIZE_SQL = f"WITH {_TOKENS} SELECT file_name, line_no, pos, word FROM tokens"
+
+WORD_STATISTICS_JOB_SQL = f"""
+WITH {_TOKENS}
+SELECT word, count(*)::BIGINT AS n,
+       regexp_full_match(word, '[A-Za-z]+') AND length(word) > 4 AS is_long,
+       regexp_full_match(word, '[0-9]+') AS is_numeric
+FROM tokens GROUP BY word"""
+
+INVERTED_INDEX_SQL = f"""
+WITH {_TOKENS}
+SELECT word, file_name, count(*)::BIGINT AS n FROM tokens GROUP BY word, file_name"""
+
+FIRST_N_SQL = f"""
+WITH {_TOKENS}
+SELECT row_number() OVER (ORDER BY file_name, line_no, pos)::INT AS rank,
+       file_name, line_no, pos, word
+FROM tokens ORDER BY file_name, line_no, pos LIMIT 10"""
+
+# Per-file batches: the streamed results equal these statements over the whole table.
+STREAM_FILE_WORD_COUNT_JOB_SQL = f"""
+WITH {_TOKENS}
+SELECT file_name, word, count(*)::BIGINT AS n FROM tokens GROUP BY file_name, word"""
+
+STREAM_WORDS_BY_LENGTH_JOB_SQL = f"""
+WITH {_TOKENS}
+SELECT file_name, length(lower(word))::INT AS length,
+       string_agg(lower(word), ' , ' ORDER BY lower(word)) AS words
+FROM tokens GROUP BY file_name, length(lower(word))"""

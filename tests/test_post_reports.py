@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tessera.plans import posts
+from tests.conftest import data_root
 from tests.oracle import assert_same, duckdb_rows
 
 CASES = [
@@ -25,8 +28,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_sql(spark, sf001, name, query, sql):
-    assert_same(query(spark, sf001), sf001, sql)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_sql(spark, folder, name, query, sql):
+    tables = os.path.join(data_root(), folder)
+    assert_same(query(spark, tables), tables, sql)
 
 
 def test_distinct_tag_estimate_within_five_percent(spark, sf001):
