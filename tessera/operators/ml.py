@@ -42,13 +42,13 @@ def dense_from_sparse(indices: Column, values: Column, size: int) -> Column:
     Built in one pass: each stored value is preceded by the zeros of the gap since the
     previous index, then the tail is padded.
     """
-    prev = F.concat(F.array(F.lit(-1)), F.slice(indices, 1, F.greatest(F.size(indices) - 1,
-                                                                       F.lit(0))))
+    # The index before each stored one (-1 before the first), same length as indices.
+    prev = F.slice(F.concat(F.array(F.lit(-1)), indices), 1, F.size(indices))
     zipped = F.arrays_zip(prev.alias("p"), indices.alias("i"), values.alias("v"))
     chunks = F.transform(zipped, lambda z: F.concat(
         F.array_repeat(F.lit(0.0), F.greatest(z["i"] - z["p"] - 1, F.lit(0))),
         F.array(z["v"])))
-    last = F.coalesce(F.element_at(indices, -1), F.lit(-1))
+    last = F.coalesce(F.try_element_at(indices, F.lit(-1)), F.lit(-1))
     tail = F.array_repeat(F.lit(0.0), F.greatest(F.lit(size) - last - 1, F.lit(0)))
     return F.concat(F.flatten(chunks), tail)
 
