@@ -135,6 +135,28 @@ def edges_from_tokens(lines: DataFrame, col: str = "line") -> DataFrame:
     return edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
 
 
+def edges_from_pairs(lines: DataFrame, sep: str | None = None, col: str = "line") -> DataFrame:
+    """Distinct directed edges from whitespace-separated pair tokens.
+
+    Without ``sep`` each token is two characters ``XY`` (the edge X -> Y); with ``sep``
+    ids on either side may be any length (``SRC<sep>DST``). Other tokens are ignored.
+    """
+    tokens = lines.select(F.explode(F.split(F.col(col), r"[ \t\n\x0B\f\r]+", -1)).alias("t"))
+    if sep is None:
+        pairs = tokens.where(F.length("t") == 2).select(
+            F.substring("t", 1, 1).alias("src"), F.substring("t", 2, 1).alias("dst"))
+    else:
+        parts = F.split(F.col("t"), _escape(sep), 2)
+        pairs = tokens.where(F.size(parts) == 2).select(
+            F.get(parts, 0).alias("src"), F.get(parts, 1).alias("dst"))
+        pairs = pairs.where((F.col("src") != "") & (F.col("dst") != ""))
+    return pairs.distinct()
+
+
+def _escape(sep: str) -> str:
+    return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
+
+
 def adjacency(edges: DataFrame) -> DataFrame:
     """Ascending distinct out-neighbour list per source vertex."""
     return edges.groupBy(F.col("src").alias("id")).agg(

@@ -21,3 +21,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file or folder with its schema."""
     return spark.read.parquet(path)
+
+
+def sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
+    """Run ``query`` with each keyword DataFrame registered as a temporary view by name."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)
