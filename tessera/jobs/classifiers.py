@@ -24,24 +24,24 @@ def load_split(spark: SparkSession, path: str, test_fraction: float
     return train.drop("_key"), test.drop("_key")
 
 
-def report_accuracy(scored: DataFrame, output: str) -> None:
+def report_accuracy(scored: DataFrame, output: str, mode: str = "errorifexists") -> None:
     acc = Me.accuracy(scored)
     row = acc.collect()[0]
     print(f"test rows {row['n']}, accuracy {row['accuracy']:.4f}, error {row['error']:.4f}")
-    write_csv(acc, f"{output}/evaluation", mode="overwrite")
+    write_csv(acc, f"{output}/evaluation", mode=mode)
 
 
-def report_confusion(scored: DataFrame, output: str) -> None:
+def report_confusion(scored: DataFrame, output: str, mode: str = "errorifexists") -> None:
     """Confusion counts with ``label`` as the actual and ``prediction`` as the predicted class."""
     conf = Me.confusion(scored)
     conf.orderBy("label", "prediction").show(truncate=False)
-    write_csv(conf, f"{output}/confusion", mode="overwrite")
+    write_csv(conf, f"{output}/confusion", mode=mode)
 
 
-def report_thresholds(scored: DataFrame, output: str) -> None:
+def report_thresholds(scored: DataFrame, output: str, mode: str = "errorifexists") -> None:
     """Precision and recall by threshold of the positive-class probability."""
     scores = scored.select("label", vector_to_array("probability")[1].alias("score"))
     metrics = Me.by_threshold(scores)
     write_csv(metrics.select("threshold", "precision", "recall"), f"{output}/thresholds",
-              mode="overwrite")
-    write_csv(Me.pr_curve(metrics), f"{output}/pr_curve", mode="overwrite")
+              mode=mode)
+    write_csv(Me.pr_curve(metrics), f"{output}/pr_curve", mode=mode)

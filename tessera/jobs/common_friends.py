@@ -11,7 +11,7 @@ import sys
 
 from pyspark.sql import functions as F
 
-from tessera.jobs.common import out, parser, session
+from tessera.jobs.common import out, parser, session, write_mode
 from tessera.operators import graph as G
 from tessera.sources.files import read_lines
 
@@ -24,7 +24,7 @@ def main(argv: list[str] | None = None) -> int:
     lines = pairs.select(F.concat(F.col("a").cast("string"), F.lit(","), F.col("b").cast("string"),
                                   F.lit("\t"), F.array_join(F.col("common").cast("array<string>"),
                                                             " ")).alias("value"))
-    lines.write.mode("overwrite").text(out(args, "common_friends"))
+    lines.write.mode(write_mode(args)).text(out(args, "common_friends"))
     return 0
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import sys
 
 from tessera.jobs import classifiers as C
-from tessera.jobs.common import out, parser, session
+from tessera.jobs.common import out, parser, save_model, session, write_mode
 from tessera.operators import ml as L
 
 
@@ -21,10 +21,10 @@ def main(argv: list[str] | None = None) -> int:
     train, test = C.load_split(spark, args.input, 0.3)
     model = L.decision_tree(5, 32, C.SEED).fit(train.persist())
     print(model.toDebugString)
-    model.write().overwrite().save(out(args, "model"))
+    save_model(model, out(args, "model"), args)
     scored = model.transform(test).persist()
-    C.report_accuracy(scored, args.output)
-    C.report_confusion(scored, args.output)
+    C.report_accuracy(scored, args.output, write_mode(args))
+    C.report_confusion(scored, args.output, write_mode(args))
     return 0
 
 

@@ -13,7 +13,7 @@ import sys
 from pyspark.sql import functions as F
 
 from tessera.functions import text as T
-from tessera.jobs.common import out, parser, session
+from tessera.jobs.common import out, parser, session, write_mode
 from tessera.jobs.posts_common import film_lines, lexicon
 from tessera.operators import posts as P
 from tessera.sources.sinks import write_csv, write_partitioned, write_text
@@ -31,13 +31,13 @@ def main(argv: list[str] | None = None) -> int:
     spark = session(args, "film-sentiment")
     labelled, report = film_reports(spark, args.input, args.lexicon)
     write_partitioned(labelled.select("file_name", "label", "cleaned"), out(args, "posts"),
-                      ["file_name", "label"], "text", mode="overwrite")
+                      ["file_name", "label"], "text", mode=write_mode(args))
     report = report.persist()
-    write_csv(report.drop("verdict"), out(args, "counts"), header=True, mode="overwrite")
+    write_csv(report.drop("verdict"), out(args, "counts"), header=True, mode=write_mode(args))
     verdicts = report.select(F.format_string(
         "%s (%s): %d positive, %d negative, %d neutral of %d: %s", "title", "genre",
         "positive", "negative", "neutral", "total", "verdict").alias("line"))
-    write_text(verdicts, out(args, "verdicts"), mode="overwrite")
+    write_text(verdicts, out(args, "verdicts"), mode=write_mode(args))
     return 0
 
 

@@ -11,7 +11,7 @@ import sys
 
 from pyspark.sql import functions as F
 
-from tessera.jobs.common import out, parser, session
+from tessera.jobs.common import out, parser, session, write_mode
 from tessera.jobs.posts_common import film_lines
 from tessera.operators import posts as P
 from tessera.sources.sinks import write_single
@@ -23,7 +23,7 @@ def main(argv: list[str] | None = None) -> int:
     lines = film_lines(spark, args.input).where(F.col("line").contains("#"))
     counts = P.hashtag_counts(P.cleaned_posts(P.distinct_lines(lines))).persist()
     write_single(counts.select("tag", "n"), out(args, "tag_counts"),
-                 [F.col("n").desc(), F.col("tag").asc()], "tuple", mode="overwrite")
+                 [F.col("n").desc(), F.col("tag").asc()], "tuple", mode=write_mode(args))
     top = P.top_tags(counts, 5).collect()
     if top:
         print(f"trending tag: {top[0]['tag']} ({top[0]['n']})")

@@ -13,7 +13,7 @@ import sys
 from pyspark.ml.classification import LogisticRegressionModel
 
 from tessera.jobs import classifiers as C
-from tessera.jobs.common import out, parser, session
+from tessera.jobs.common import out, parser, save_model, session, write_mode
 from tessera.operators import ml as L
 
 
@@ -23,11 +23,11 @@ def main(argv: list[str] | None = None) -> int:
     train, test = C.load_split(spark, args.input, 0.4)
     train = L.with_num_classes(train, "label", 10).persist()
     model = L.logistic_regression(100).fit(train)
-    model.write().overwrite().save(out(args, "model"))
+    save_model(model, out(args, "model"), args)
     reloaded = LogisticRegressionModel.load(out(args, "model"))
     scored = reloaded.transform(test).persist()
-    C.report_accuracy(scored, args.output)
-    C.report_confusion(scored, args.output)
+    C.report_accuracy(scored, args.output, write_mode(args))
+    C.report_confusion(scored, args.output, write_mode(args))
     return 0
 
 

@@ -11,7 +11,7 @@ import sys
 
 from pyspark.sql import functions as F
 
-from tessera.jobs.common import out, parser, session
+from tessera.jobs.common import out, parser, session, write_mode
 from tessera.operators.matrix import matmul
 from tessera.sources.files import read_lines
 from tessera.sources.sinks import write_text
@@ -27,7 +27,7 @@ def main(argv: list[str] | None = None) -> int:
     cells = cells.where(F.col("i").isNotNull() & F.col("j").isNotNull() & F.col("v").isNotNull())
     m = cells.where(F.col("matrix") == "M").select("i", "j", "v")
     n = cells.where(F.col("matrix") == "N").select("i", "j", "v")
-    write_text(matmul(m, n, 1e-9), out(args, "product"), "csv", mode="overwrite")
+    write_text(matmul(m, n, 1e-9), out(args, "product"), "csv", mode=write_mode(args))
     return 0
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 import sys
 
 from tessera.jobs import classifiers as C
-from tessera.jobs.common import out, parser, session
+from tessera.jobs.common import out, parser, save_model, session, write_mode
 from tessera.operators import ml as L
 
 
@@ -17,10 +17,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = session(args, "naive-bayes")
     train, test = C.load_split(spark, args.input, 0.4)
     model = L.naive_bayes(1.0).fit(train.persist())
-    model.write().overwrite().save(out(args, "model"))
+    save_model(model, out(args, "model"), args)
     scored = model.transform(test).persist()
-    C.report_accuracy(scored, args.output)
-    C.report_thresholds(scored, args.output)
+    C.report_accuracy(scored, args.output, write_mode(args))
+    C.report_thresholds(scored, args.output, write_mode(args))
     return 0
 
 

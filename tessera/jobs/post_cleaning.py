@@ -3,7 +3,8 @@
     python -m tessera.jobs.post_cleaning --input FILM_FILES --output OUT
 
 Only ``.txt`` files are read. Writes each film's cleaned lines and each film's
-hashtags to their own outputs (``file_name=<film>/``), replacing earlier outputs.
+hashtags to their own outputs (``file_name=<film>/``). Outputs of an earlier run of
+this job are always replaced, so a rerun after new files arrive gives fresh results.
 """
 
 from __future__ import annotations

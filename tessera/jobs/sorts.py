@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import functions as F
 
-from tessera.jobs.common import out, parser, session
+from tessera.jobs.common import out, parser, session, write_mode
 from tessera.sources.files import read_csv
 from tessera.sources.sinks import write_single
 
@@ -31,10 +31,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.kind == "secondary":
         grouped = (trips.repartition("start_terminal")
                    .sortWithinPartitions("start_terminal", "duration_sec"))
-        grouped.write.mode("overwrite").csv(out(args, "by_terminal"))
+        grouped.write.mode(write_mode(args)).csv(out(args, "by_terminal"))
     else:
         write_single(trips.select("duration_sec"), out(args, "sorted"),
-                     [F.col("duration_sec").asc()], mode="overwrite")
+                     [F.col("duration_sec").asc()], mode=write_mode(args))
     return 0
 
 

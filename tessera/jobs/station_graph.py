@@ -13,7 +13,7 @@ import sys
 
 from pyspark.sql import functions as F
 
-from tessera.jobs.common import out, parser, session
+from tessera.jobs.common import out, parser, session, write_mode
 from tessera.operators import graph as G
 from tessera.operators import relational as R
 from tessera.sources.files import read_csv
@@ -30,8 +30,8 @@ def main(argv: list[str] | None = None) -> int:
         "name", "location").show(truncate=False)
     vertices, edges = G.graph(stations, trips, "name", "start_station", "end_station")
     vertices, edges = vertices.persist(), edges.persist()
-    write_csv(vertices, out(args, "vertices"), mode="overwrite")
-    write_csv(edges, out(args, "edges"), mode="overwrite")
+    write_csv(vertices, out(args, "vertices"), mode=write_mode(args))
+    write_csv(edges, out(args, "edges"), mode=write_mode(args))
     counts = R.combine_single_rows(
         vertices.agg(F.count(F.lit(1)).alias("n_vertices")),
         edges.agg(F.count(F.lit(1)).alias("n_edges"),
@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
         "degree_ratio": G.degree_ratios(pairs, 10),
     }
     for name, df in reports.items():
-        write_csv(df, out(args, name), mode="overwrite")
+        write_csv(df, out(args, name), mode=write_mode(args))
     reports["top_degree"].orderBy("kind", "rank").show(truncate=False)
     reports["top_routes"].orderBy("rank").show(truncate=False)
     reports["degree_ratio"].orderBy("rank").show(truncate=False)

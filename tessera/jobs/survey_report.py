@@ -12,7 +12,7 @@ import sys
 
 from pyspark.sql import functions as F
 
-from tessera.jobs.common import out, parser, session
+from tessera.jobs.common import out, parser, session, write_mode
 from tessera.operators import relational as R
 from tessera.plans.survey import survey_report
 from tessera.sources.files import read_csv
@@ -24,7 +24,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = session(args, "survey-report")
     raw = read_csv(spark, args.input)
     survey = raw.toDF(*[c.strip().lower() for c in raw.columns]).persist()
-    write_csv(survey, out(args, "copy"), header=True, mode="overwrite")
+    write_csv(survey, out(args, "copy"), header=True, mode=write_mode(args))
     order = [F.col(c).asc_nulls_first() for c in survey.columns]
     first5, first10 = R.first_n(survey, 5, order), R.first_n(survey, 10, order)
     R.union_all(first5, first10).orderBy(F.col("country").asc_nulls_first()).show(truncate=False)
@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     R.nth_row(survey, 13, order).show(truncate=False)
     report = survey_report(survey)
     report.show(truncate=False)
-    write_csv(report, out(args, "report"), header=True, mode="overwrite")
+    write_csv(report, out(args, "report"), header=True, mode=write_mode(args))
     return 0
 
 

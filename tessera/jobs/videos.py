@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import sys
 
-from tessera.jobs.common import out, parser, session
+from tessera.jobs.common import out, parser, session, write_mode
 from tessera.plans.videos import category_counts, mean_ratings
 from tessera.sources.files import read_lines
 from tessera.sources.sinks import write_text
@@ -24,7 +24,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = session(args, f"video-{args.report}")
     lines = read_lines(spark, args.input)
     result = category_counts(lines) if args.report == "categories" else mean_ratings(lines)
-    write_text(result, out(args, args.report), "tsv", mode="overwrite")
+    write_text(result, out(args, args.report), "tsv", mode=write_mode(args))
     return 0
 
 

@@ -14,7 +14,7 @@ import sys
 from pyspark.sql import functions as F
 
 from tessera.functions import text as T
-from tessera.jobs.common import out, parser, session
+from tessera.jobs.common import out, parser, session, write_mode
 from tessera.operators import relational as R
 from tessera.operators import text as X
 from tessera.sources.sinks import write_text
@@ -32,13 +32,13 @@ def main(argv: list[str] | None = None) -> int:
     print(f"tokens: {totals['tokens']}, distinct: {totals['distinct_tokens']}")
     long_words = tokens.where(T.is_alpha_word("word", 5)).select("word")
     numeric = tokens.where(T.is_digit_token("word")).select("word")
-    write_text(long_words, out(args, "long_words"), mode="overwrite")
-    write_text(numeric, out(args, "numeric_tokens"), mode="overwrite")
+    write_text(long_words, out(args, "long_words"), mode=write_mode(args))
+    write_text(numeric, out(args, "numeric_tokens"), mode=write_mode(args))
     long_words.show(20, truncate=False)
     numeric.show(20, truncate=False)
     order = [F.col("file_name").asc(), F.col("line_no").asc(), F.col("pos").asc()]
     R.top_k(tokens, 10, order).select("rank", "word").show(truncate=False)
-    write_text(X.word_count(tokens), out(args, "word_counts"), "tuple", mode="overwrite")
+    write_text(X.word_count(tokens), out(args, "word_counts"), "tuple", mode=write_mode(args))
     return 0
 
 

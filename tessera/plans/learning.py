@@ -100,7 +100,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     train, test = split_points(spark, tables_dir, 0.4)
     model = fit(L.naive_bayes(1.0), train)
     path = scratch_path(spark, "naive-bayes-model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     loaded = NaiveBayesModel.load(path)
     first = model.transform(test).select("line", "label", "features", "prediction")
     loaded.setPredictionCol("reloaded_prediction").setRawPredictionCol(
@@ -137,7 +137,7 @@ def model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved two-means model's centres read back from storage as rows."""
     model = fit_health_kmeans(spark, tables_dir)
     path = scratch_path(spark, "kmeans-model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return L.kmeans_centres_table(spark, path)
 
 

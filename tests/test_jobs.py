@@ -236,3 +236,13 @@ def test_post_ingest_job(spark, tmp_path):
                                                                       (1, "K_b.txt")]
     quarantined = spark.read.parquet(str(tmp_path / "stored_quarantine")).collect()
     assert [r["post_id"] for r in quarantined] == [2]
+
+
+def test_existing_output_needs_overwrite(spark, tmp_path):
+    src = write(str(tmp_path / "in" / "friends.txt"), "1:3\n2:3\n")
+    args = ["--input", src, "--output", str(tmp_path / "out")]
+    common_friends.main(args)
+    with pytest.raises(Exception):
+        common_friends.main(args)
+    common_friends.main([*args, "--overwrite"])
+    assert read_text_lines(str(tmp_path / "out" / "common_friends")) == ["1,2\t3"]
