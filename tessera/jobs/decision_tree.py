@@ -13,6 +13,7 @@ import sys
 from tessera.jobs import classifiers as C
 from tessera.jobs.common import out, parser, save_model, session, write_mode
 from tessera.operators import ml as L
+from tessera.sources.sinks import write_csv
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -22,6 +23,7 @@ def main(argv: list[str] | None = None) -> int:
     model = L.decision_tree(5, 32, C.SEED).fit(train.persist())
     print(model.toDebugString)
     save_model(model, out(args, "model"), args)
+    write_csv(L.tree_nodes(spark, out(args, "model")), out(args, "nodes"), mode=write_mode(args))
     scored = model.transform(test).persist()
     C.report_accuracy(scored, args.output, write_mode(args))
     C.report_confusion(scored, args.output, write_mode(args))

@@ -189,3 +189,25 @@ def kmeans_centres_table(spark: SparkSession, model_path: str) -> DataFrame:
 
 def load_kmeans(path: str) -> KMeansModel:
     return KMeansModel.load(path)
+
+
+def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
+    """A saved decision tree's or forest's nodes as rows, in place of a printed dump.
+
+    One row per node: its tree (0 for a single tree), id, prediction, impurity, gain,
+    children (-1 for a leaf) and split feature and threshold.
+    """
+    data = spark.read.parquet(f"{model_path.rstrip('/')}/data")
+    if "treeID" in data.columns:
+        tree = F.col("treeID").cast("int")
+        node = F.col("nodeData")
+    else:
+        tree = F.lit(0)
+        node = F.struct(*[F.col(c) for c in data.columns])
+    flat = data.select(tree.alias("tree"), node.alias("n"))
+    return flat.select(
+        "tree", F.col("n.id").alias("id"), F.col("n.prediction").alias("prediction"),
+        F.col("n.impurity").alias("impurity"), F.col("n.gain").alias("gain"),
+        F.col("n.leftChild").alias("left"), F.col("n.rightChild").alias("right"),
+        F.col("n.split.featureIndex").alias("feature"),
+        F.get(F.col("n.split.leftCategoriesOrThreshold"), 0).alias("threshold"))

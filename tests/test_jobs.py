@@ -185,6 +185,9 @@ def test_classifier_jobs(spark, tmp_path, job):
     evaluation = [e for e in read_text_lines(str(tmp_path / "o" / "evaluation"))
                   if not e.startswith("n,")]
     assert float(evaluation[0].split(",")[1]) >= 0.9
+    if job in (decision_tree, random_forest):
+        nodes = spark.read.option("header", True).csv(str(tmp_path / "o" / "nodes"))
+        assert nodes.count() >= 3
 
 
 def test_kmeans_job(spark, tmp_path):
