@@ -190,8 +190,9 @@ def common_neighbours(edges: DataFrame, salt_buckets: int = 32,
         F.col("src").alias("b"), F.col("dst").alias("c"),
         F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
                   .otherwise(F.array(F.lit(0)))).alias("salt"))
+    # Edges are distinct and each a sits in one bucket, so every (a, b, c) appears once.
     triples = left.join(right, ["c", "salt"]).where(F.col("a") < F.col("b"))
-    return triples.groupBy("a", "b").agg(F.array_sort(F.collect_set("c")).alias("common"))
+    return triples.groupBy("a", "b").agg(F.array_sort(F.collect_list("c")).alias("common"))
 
 
 def _cut(df: DataFrame) -> DataFrame:
