@@ -142,14 +142,15 @@ def genre_popularity(films: DataFrame) -> DataFrame:
     pooled = (films.groupBy("genre")
               .agg(F.sum("positive").alias("positive"), F.sum("total").alias("total"))
               .withColumn("pct", F.expr("(positive * 100) div total").cast("bigint")))
-    # The table has one row per genre (a handful), so one window over all of them is
-    # small; the best genre is the minimum of (-pct, priority, name).
+    # The best genre is the minimum of (-pct, priority, name): one global aggregate,
+    # a single row broadcast back to the per-genre rows.
     order_key = F.struct((-F.coalesce(F.col("pct"), F.lit(-1))).alias("neg_pct"),
                          genre_priority(F.col("genre")).alias("prio"),
                          F.col("genre").alias("genre"))
-    best = F.min(order_key).over(Window.partitionBy())
-    return (pooled.withColumn("is_top", F.col("genre").eqNullSafe(best["genre"]))
-            .select("genre", "positive", "total", "pct", "is_top"))
+    best = pooled.agg(F.min(order_key)["genre"].alias("_best")).withColumn("_k", F.lit(1))
+    flagged = pooled.withColumn("_k", F.lit(1)).join(F.broadcast(best), "_k")
+    return flagged.select("genre", "positive", "total", "pct",
+                          F.col("genre").eqNullSafe(F.col("_best")).alias("is_top"))
 
 
 def search_posts(df: DataFrame, tag: str, lang: str, since: str) -> DataFrame:
