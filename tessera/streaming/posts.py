@@ -22,8 +22,24 @@ POST_SCHEMA = ("post_id bigint, file_name string, line string, lang string, "
 POST_COLUMNS = ("post_id", "file_name", "line", "lang", "created_at", "fetched_at")
 
 
+# De-duplication state holds every distinct key, so it lives in RocksDB on local disk
+# (with changelog checkpoints) rather than in executor memory.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a provider."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled",
+                       "true")
+
+
 def watch_posts(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Streaming post rows from the Parquet files arriving in ``folder``."""
+    use_rocksdb_state(spark)
     return (spark.readStream.schema(POST_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
             .parquet(folder))
 
