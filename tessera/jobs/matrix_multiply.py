@@ -22,8 +22,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = session(args, "matrix-multiply")
     parts = F.split(F.trim(F.col("line")), r"\s*,\s*")
     cells = read_lines(spark, args.input).select(
-        F.get(parts, 0).alias("matrix"), F.get(parts, 1).try_cast("bigint").alias("i"),
-        F.get(parts, 2).try_cast("bigint").alias("j"), F.get(parts, 3).try_cast("double").alias("v"))
+        F.get(parts, 0).alias("matrix"),
+        F.get(parts, 1).try_cast("bigint").alias("i"),
+        F.get(parts, 2).try_cast("bigint").alias("j"),
+        F.get(parts, 3).try_cast("double").alias("v"))
     cells = cells.where(F.col("i").isNotNull() & F.col("j").isNotNull() & F.col("v").isNotNull())
     m = cells.where(F.col("matrix") == "M").select("i", "j", "v")
     n = cells.where(F.col("matrix") == "N").select("i", "j", "v")
