@@ -25,6 +25,7 @@ def load_split(spark: SparkSession, path: str, test_fraction: float
 
 
 def report_accuracy(scored: DataFrame, output: str, mode: str = "errorifexists") -> None:
+    """Print test accuracy and write it as CSV."""
     acc = Me.accuracy(scored)
     row = acc.collect()[0]
     print(f"test rows {row['n']}, accuracy {row['accuracy']:.4f}, error {row['error']:.4f}")

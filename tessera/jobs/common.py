@@ -11,6 +11,7 @@ from tessera.session import build_session
 
 
 def parser(description: str, inputs: Sequence[str] = ("input",)) -> argparse.ArgumentParser:
+    """Arguments shared by the batch jobs: inputs, output, master, overwrite."""
     p = argparse.ArgumentParser(description=description)
     for name in inputs:
         p.add_argument(f"--{name}", required=True, help=f"{name} location")
@@ -27,10 +28,12 @@ def write_mode(args: argparse.Namespace) -> str:
 
 
 def session(args: argparse.Namespace, app: str) -> SparkSession:
+    """The job's Spark session."""
     return build_session(app, args.master)
 
 
 def out(args: argparse.Namespace, name: str) -> str:
+    """Path of the named output inside the output folder."""
     return f"{args.output.rstrip('/')}/{name}"
 
 

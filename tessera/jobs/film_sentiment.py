@@ -20,6 +20,7 @@ from tessera.sources.sinks import write_csv, write_partitioned, write_text
 
 
 def film_reports(spark, folder: str, lexicon_path: str):
+    """(labelled distinct posts, per-film report) from film files and a lexicon."""
     lines = film_lines(spark, folder)
     cleaned = lines.select("file_name", T.clean_post("line").alias("cleaned"))
     labelled = P.label_posts(cleaned, lexicon(spark, lexicon_path)).persist()

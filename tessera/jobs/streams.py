@@ -6,6 +6,7 @@ import argparse
 
 
 def stream_parser(description: str) -> argparse.ArgumentParser:
+    """Arguments shared by the streaming jobs."""
     p = argparse.ArgumentParser(description=description)
     p.add_argument("--input", required=True, help="watched folder")
     p.add_argument("--output", required=True, help="output folder")

@@ -78,6 +78,7 @@ def routes(edges: DataFrame) -> DataFrame:
 
 
 def top_routes(edges: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent ``(src, dst)`` routes, ties by src then dst, ranked from 1."""
     ranked = top_k(routes(edges), k, [F.col("n").desc(), F.col("src").asc(), F.col("dst").asc()])
     return ranked.select("rank", "src", "dst", "n")
 

@@ -88,22 +88,26 @@ def with_num_classes(df: DataFrame, label_col: str, num_classes: int) -> DataFra
 
 
 def naive_bayes(smoothing: float = 1.0) -> NaiveBayes:
+    """Multinomial naive Bayes with additive smoothing."""
     return NaiveBayes(smoothing=smoothing, modelType="multinomial")
 
 
 def decision_tree(max_depth: int = 5, max_bins: int = 32, seed: int = DEFAULT_SEED
                   ) -> DecisionTreeClassifier:
+    """Binary classification tree: Gini impurity, continuous features."""
     return DecisionTreeClassifier(maxDepth=max_depth, maxBins=max_bins, impurity="gini",
                                   seed=seed)
 
 
 def random_forest(num_trees: int = 3, max_depth: int = 4, max_bins: int = 32,
                   seed: int = DEFAULT_SEED) -> RandomForestClassifier:
+    """Random forest of Gini trees on automatically sized feature subsets."""
     return RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins,
                                   impurity="gini", featureSubsetStrategy="auto", seed=seed)
 
 
 def logistic_regression(max_iter: int = 100) -> LogisticRegression:
+    """Multinomial logistic regression without intercept, fitted by L-BFGS."""
     return LogisticRegression(maxIter=max_iter, family="multinomial", fitIntercept=False,
                               regParam=0.0)
 
@@ -116,10 +120,12 @@ def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataF
 
 
 def kmeans(k: int = 2, max_iter: int = 20, seed: int = DEFAULT_SEED) -> KMeans:
+    """k-means with k-means|| initialisation and a fixed seed."""
     return KMeans(k=k, maxIter=max_iter, seed=seed)
 
 
 def squared_distance(features: Sequence[Column], centre: Sequence[float]) -> Column:
+    """Squared Euclidean distance of feature columns to a fixed centre."""
     terms = [(f - F.lit(float(c))) * (f - F.lit(float(c))) for f, c in zip(features, centre)]
     total = terms[0]
     for t in terms[1:]:
@@ -188,6 +194,7 @@ def kmeans_centres_table(spark: SparkSession, model_path: str) -> DataFrame:
 
 
 def load_kmeans(path: str) -> KMeansModel:
+    """Load a saved k-means model."""
     return KMeansModel.load(path)
 
 

@@ -36,4 +36,5 @@ def valid_records(lines: DataFrame, sep: str = "\t", min_fields: int = 6,
 
 
 def numeric_or_null(col: Column, pattern: str = NUMERIC_RATING) -> Column:
+    """The field as a double when it wholly matches ``pattern``, else null."""
     return F.when(col.rlike(pattern), col.cast("double"))

@@ -68,6 +68,7 @@ def union_all(*dfs: DataFrame) -> DataFrame:
 
 
 def count_rows(df: DataFrame, out: str = "n") -> DataFrame:
+    """Total number of rows, as one row."""
     return df.agg(F.count(F.lit(1)).alias(out))
 
 
@@ -94,6 +95,7 @@ def mean_by(df: DataFrame, keys: Sequence[str], col: ColumnLike, out: str = "mea
 
 
 def column_max(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
+    """Global maximum of a column (strings compare by code points), as one row."""
     return df.agg(F.max(col).alias(out or f"max_{col}"))
 
 
@@ -136,6 +138,7 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], k: int, order: Sequence
 
 
 def first_n(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a per-partition top-n plus a final merge)."""
     return df.orderBy(*order).limit(n)
 
 

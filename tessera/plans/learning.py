@@ -28,6 +28,7 @@ GLUCOSE_CUTOFF = 140.0
 
 
 def points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled points from ``libsvm_lines`` with their original line."""
     return L.libsvm_points(read_table(spark, tables_dir, "libsvm_lines"), NUM_FEATURES)
 
 
@@ -44,6 +45,7 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_points(spark: SparkSession, tables_dir: str, test_fraction: float
                  ) -> tuple[DataFrame, DataFrame]:
+    """Points split by a seeded hash of the line into (train, test)."""
     return L.keyed_split(points(spark, tables_dir), test_fraction, ["line"], SEED)
 
 
@@ -151,21 +153,25 @@ def _screened(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy and error of the glucose screening rule over every record."""
     return Me.accuracy(_screened(spark, tables_dir)).select(
         F.col("n").cast("bigint"), "accuracy", "error")
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per (actual outcome, rule prediction) pair that occurs."""
     return Me.confusion(_screened(spark, tables_dir)).select(
         F.col("label").cast("bigint"), F.col("prediction").cast("bigint"), "n")
 
 
 def threshold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of ``glucose >= t`` at every distinct glucose value."""
     return Me.by_threshold(_screened(spark, tables_dir)).select(
         "threshold", "precision", "recall")
 
 
 def pr_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The precision-recall curve of glucose as a score, after a point at recall 0."""
     return Me.pr_curve(Me.by_threshold(_screened(spark, tables_dir)))
 
 

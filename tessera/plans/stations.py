@@ -65,14 +65,17 @@ def station_graph_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips ending at each station name (null ends excluded)."""
     return G.in_degrees(_edges(spark, tables_dir))
 
 
 def out_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips starting at each station name."""
     return G.out_degrees(_edges(spark, tables_dir))
 
 
 def degree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips starting or ending at each station name; a self-loop counts twice."""
     return G.degrees(_edges(spark, tables_dir))
 
 
@@ -88,10 +91,12 @@ def reciprocal_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent start-to-end station routes."""
     return G.top_routes(_edges(spark, tables_dir), 10)
 
 
 def degree_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten stations with the highest ratio of arriving to departing trips."""
     return G.degree_ratios(_edges(spark, tables_dir), 10)
 
 

@@ -19,11 +19,13 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_counts(lines: DataFrame) -> DataFrame:
+    """Valid records (more than five fields) per category."""
     valid = Rec.valid_records(lines)
     return valid.groupBy(F.get("f", 1).alias("category")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def mean_ratings(lines: DataFrame) -> DataFrame:
+    """Mean numeric rating per video over its valid records."""
     valid = Rec.valid_records(lines)
     rated = valid.select(F.get("f", 0).alias("video_id"),
                          Rec.numeric_or_null(F.get("f", 2)).alias("rating"))

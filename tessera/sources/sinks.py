@@ -43,6 +43,7 @@ def write_single(df: DataFrame, path: str, order_by: Sequence[Column], style: st
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
+    """Write a table as CSV, with or without a header line."""
     df.write.mode(mode).option("header", header).csv(path)
 
 

@@ -161,4 +161,5 @@ def ingest_posts(spark: SparkSession, folder: str, stored: str, quarantine: str,
 
 
 def read_stored(spark: SparkSession, stored: str) -> DataFrame:
+    """The stored post table, partition column included, in post column order."""
     return spark.read.schema(POST_SCHEMA).parquet(stored).select(*POST_COLUMNS)
