@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.relational import (bounded_broadcast, top_k, top_k_per_group,
                                           with_global_position)
+from tessera.session import checkpoint_root
 
 
 def graph(vertices: DataFrame, edges: DataFrame, id_col: str, src_col: str,
@@ -198,6 +199,7 @@ def common_neighbours(edges: DataFrame, salt_buckets: int = 32,
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -8,6 +8,7 @@ is only filled in here when nothing set it (local runs and tests).
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,18 +39,23 @@ def build_session(app_name: str = "tessera", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` (or the SparkContext's checkpoint folder). Raises when
-    neither is set, rather than falling back to a machine-local folder.
+    Uses the SparkContext's checkpoint folder or ``spark.checkpoint.dir``. When neither
+    is set and Spark runs in local mode (one machine, as in tests), a fresh folder under
+    the system temporary directory is registered; on a cluster an unset setting is an
+    error rather than a silent machine-local fallback.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
     if current:
         return current
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+        "spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at shared storage for this cluster")
 
