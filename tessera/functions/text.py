@@ -42,23 +42,49 @@ def _delete_literal(col: Column, literal: str) -> Column:
     return F.replace(col, F.lit(literal), F.lit(""))
 
 
+# The rules as one ordered table: (kind, pattern or literal, a substring that every
+# match contains). A rule cannot change text lacking its substring, so it is skipped.
+CLEANING_STEPS = (
+    ("regex", URL_RULE, "://"),
+    *(("regex", rule, "\\x") for rule in BYTE_ESCAPE_RULES),
+    ("regex", DIGIT_PUNCT_RULE, None),
+    *(("literal", text, text) for text in QUOTE_LITERALS),
+    ("regex", RUN_RULES[0], "http"),
+    ("regex", RUN_RULES[1], "@"),
+    ("regex", RUN_RULES[2], "www"),
+    *(("literal", text, text) for text in WORD_LITERALS),
+    ("regex", MENTION_RULE, "@"),
+)
+
+
+def cleaning_step(col: Column, kind: str, pattern: str) -> Column:
+    """Delete every match of one cleaning rule."""
+    return _delete(col, pattern) if kind == "regex" else _delete_literal(col, pattern)
+
+
+def _guarded(kind: str, pattern: str, needle: str):
+    def step(text: Column) -> Column:
+        return F.when(text.contains(needle), cleaning_step(text, kind, pattern)).otherwise(text)
+
+    return step
+
+
 def clean_post(col: Column | str) -> Column:
     """Clean a collected post line by the fixed, ordered deletion rules.
 
     Whitespace is never trimmed or collapsed, so the result keeps leftover spaces.
+    A rule runs only when the text holds its substring (a cheap scan instead of a
+    regex pass). To test and use the previous step's text without writing its
+    expression twice, each step binds it once as a lambda variable
+    (``transform(array(text), ...)[0]``), so the expression grows linearly with the
+    number of rules.
     """
     c = F.col(col) if isinstance(col, str) else col
-    c = _delete(c, URL_RULE)
-    for rule in BYTE_ESCAPE_RULES:
-        c = _delete(c, rule)
-    c = _delete(c, DIGIT_PUNCT_RULE)
-    for literal in QUOTE_LITERALS:
-        c = _delete_literal(c, literal)
-    for rule in RUN_RULES:
-        c = _delete(c, rule)
-    for literal in WORD_LITERALS:
-        c = _delete_literal(c, literal)
-    c = _delete(c, MENTION_RULE)
+    for kind, pattern, needle in CLEANING_STEPS:
+        if needle is None:
+            c = cleaning_step(c, kind, pattern)
+        else:
+            c = F.transform(F.array(c), _guarded(kind, pattern, needle))[0]
     return F.lower(c)
 
 

@@ -12,7 +12,6 @@ import sys
 
 from pyspark.sql import functions as F
 
-from tessera.functions import text as T
 from tessera.jobs.common import out, parser, session, write_mode
 from tessera.jobs.posts_common import film_lines, lexicon
 from tessera.operators import posts as P
@@ -22,7 +21,7 @@ from tessera.sources.sinks import write_csv, write_partitioned, write_text
 def film_reports(spark, folder: str, lexicon_path: str):
     """(labelled distinct posts, per-film report) from film files and a lexicon."""
     lines = film_lines(spark, folder)
-    cleaned = lines.select("file_name", T.clean_post("line").alias("cleaned"))
+    cleaned = P.with_cleaned(lines, "line", "cleaned").select("file_name", "cleaned")
     labelled = P.label_posts(cleaned, lexicon(spark, lexicon_path)).persist()
     return labelled, P.film_report(P.sentiment_counts(labelled))
 

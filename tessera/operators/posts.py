@@ -45,10 +45,14 @@ def distinct_lines(df: DataFrame, group: tuple[str, ...] = ("file_name",),
     return df.select(*group, col).distinct()
 
 
+def with_cleaned(df: DataFrame, src: str = "line", out: str = "cleaned") -> DataFrame:
+    """Add ``out``: ``src`` cleaned by the ordered deletion rules."""
+    return df.withColumn(out, T.clean_post(src))
+
+
 def cleaned_posts(posts: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``cleaned`` (the cleaning rules) and ``tags`` (its ``#[A-Za-z0-9_]+`` matches)."""
-    return (posts.withColumn("cleaned", T.clean_post(line_col))
-            .withColumn("tags", T.hashtags("cleaned")))
+    return with_cleaned(posts, line_col, "cleaned").withColumn("tags", T.hashtags("cleaned"))
 
 
 def cleaning_run(corpus: DataFrame) -> DataFrame:

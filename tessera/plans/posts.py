@@ -44,14 +44,14 @@ def _labelled(spark: SparkSession, tables_dir: str, only_tagged: bool = False) -
     lines = _film_lines(spark, tables_dir)
     if only_tagged:
         lines = lines.where(F.col("line").contains("#"))
-    cleaned = lines.select("file_name", T.clean_post("line").alias("cleaned"))
+    cleaned = P.with_cleaned(lines, "line", "cleaned").select("file_name", "cleaned")
     return P.label_posts(cleaned, read_table(spark, tables_dir, "lexicon"))
 
 
 def clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct collected line (any file) with its cleaned text."""
     lines = _corpus(spark, tables_dir).select("line").distinct()
-    return lines.select("line", T.clean_post("line").alias("cleaned"))
+    return P.with_cleaned(lines, "line", "cleaned").select("line", "cleaned")
 
 
 def post_cleaning_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,17 +139,12 @@ def _duckdb_clean(expr: str) -> str:
     def lit(e: str, text: str) -> str:
         return f"replace({e}, '{text.replace(chr(39), chr(39) * 2)}', '')"
 
-    e = rx(expr, T.URL_RULE)
-    for rule in T.BYTE_ESCAPE_RULES:
-        e = rx(e, rule)
-    e = rx(e, T.DIGIT_PUNCT_RULE)
-    for text in T.QUOTE_LITERALS:
-        e = lit(e, text)
-    for rule in T.RUN_RULES:
-        e = rx(e, rule.replace(r"\s", _WS))
-    for text in T.WORD_LITERALS:
-        e = lit(e, text)
-    e = rx(e, T.MENTION_RULE.replace(r"\s", _WS))
+    e = expr
+    for kind, pattern, _needle in T.CLEANING_STEPS:
+        if kind == "regex":
+            e = rx(e, pattern.replace(r"\s", _WS))
+        else:
+            e = lit(e, pattern)
     return f"lower({e})"
 
 

@@ -75,7 +75,8 @@ def film_sentiment_stream(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     if terms is None:
         raise ValueError("lexicon too large to inline into a streaming query")
     positive, negative = terms
-    films = P.only_suffix(posts).select("file_name", T.clean_post("line").alias("cleaned"))
+    films = P.with_cleaned(P.only_suffix(posts), "line", "cleaned").select("file_name",
+                                                                          "cleaned")
     distinct = films.dropDuplicates(["file_name", "cleaned"])
     labelled = distinct.select("file_name", label_from_terms(
         T.strip_hashtags("cleaned"), positive, negative).alias("label"))
