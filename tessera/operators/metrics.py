@@ -35,10 +35,8 @@ def by_threshold(scored: DataFrame, label: str = "label", score: str = "score",
     per_score = scored.groupBy(F.col(score).cast("double").alias("threshold")).agg(
         F.sum(is_pos).alias("pos"), F.sum(F.lit(1) - is_pos).alias("neg"),
         F.lit(1).cast("long").alias("one"))
-    cum = running_totals(per_score, [F.col("threshold").desc()], ["pos", "neg", "one"])
-    # Recall needs the total of positives: a single-row aggregate, broadcast back.
-    totals = per_score.agg(F.sum("pos").alias("_all_pos")).withColumn("_k", F.lit(1))
-    out = cum.withColumn("_k", F.lit(1)).join(F.broadcast(totals), "_k")
+    out = running_totals(per_score, [F.col("threshold").desc()], ["pos", "neg", "one"],
+                         grand_prefix="_all_")
     return out.select(
         "threshold",
         (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("precision"),

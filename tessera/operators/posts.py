@@ -146,15 +146,15 @@ def genre_popularity(films: DataFrame) -> DataFrame:
     pooled = (films.groupBy("genre")
               .agg(F.sum("positive").alias("positive"), F.sum("total").alias("total"))
               .withColumn("pct", F.expr("(positive * 100) div total").cast("bigint")))
-    # The best genre is the minimum of (-pct, priority, name): one global aggregate,
-    # a single row broadcast back to the per-genre rows.
+    # The best genre is the minimum of (-pct, priority, name): one global aggregate
+    # whose single row is broadcast and joined back on the genre.
     order_key = F.struct((-F.coalesce(F.col("pct"), F.lit(-1))).alias("neg_pct"),
                          genre_priority(F.col("genre")).alias("prio"),
                          F.col("genre").alias("genre"))
-    best = pooled.agg(F.min(order_key)["genre"].alias("_best")).withColumn("_k", F.lit(1))
-    flagged = pooled.withColumn("_k", F.lit(1)).join(F.broadcast(best), "_k")
+    best = pooled.agg(F.min(order_key)["genre"].alias("genre")).withColumn("_top", F.lit(True))
+    flagged = pooled.join(F.broadcast(best), "genre", "left")
     return flagged.select("genre", "positive", "total", "pct",
-                          F.col("genre").eqNullSafe(F.col("_best")).alias("is_top"))
+                          F.coalesce(F.col("_top"), F.lit(False)).alias("is_top"))
 
 
 def search_posts(df: DataFrame, tag: str, lang: str, since: str) -> DataFrame:

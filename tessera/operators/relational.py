@@ -186,23 +186,28 @@ def positions_within_groups(df: DataFrame, key: str, value: str, out: str = "pos
 
 
 def running_totals(df: DataFrame, order: Sequence[Column], cols: Sequence[str],
-                   prefix: str = "cum_") -> DataFrame:
+                   prefix: str = "cum_", grand_prefix: str | None = None) -> DataFrame:
     """Add ``prefix + c``: the sum of ``c`` over this row and every row before it in ``order``.
 
     Range partitioning keeps each partition a contiguous slice of the order. Sums run
     inside each slice, and each slice's offset (the total of all earlier slices) comes
-    from one row per slice, broadcast back; no single task ever holds all rows.
+    from one row per slice, broadcast back; no single task ever holds all rows. With
+    ``grand_prefix``, the grand total of each column rides along the same broadcast.
     """
     ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
     inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = ranged.select("*", *[F.sum(c).over(inside).alias(f"_local_{c}") for c in cols])
     totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_total_{c}") for c in cols])
+    # One row per partition, so these windows are tiny.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition, so this window is tiny.
+    everything = Window.partitionBy()
+    extra = []
+    if grand_prefix is not None:
+        extra = [F.sum(f"_total_{c}").over(everything).alias(grand_prefix + c) for c in cols]
     offsets = totals.select("_part", *[
         F.coalesce(F.sum(f"_total_{c}").over(before), F.lit(0)).alias(f"_offset_{c}")
-        for c in cols])
+        for c in cols], *extra)
     out = local.join(F.broadcast(offsets), "_part")
     for c in cols:
         out = out.withColumn(prefix + c, F.col(f"_local_{c}") + F.col(f"_offset_{c}"))
