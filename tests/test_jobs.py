@@ -13,7 +13,7 @@ import pytest
 from tessera.jobs import (common_friends, decision_tree, film_sentiment, genre_popularity,
                           hashtag_trends, kmeans, logistic_regression, matrix_multiply,
                           merge_sort, naive_bayes, post_cleaning, post_ingest, random_forest,
-                          secondary_sort, station_graph, stream_word_count,
+                          secondary_sort, station_graph, stream_post_counts, stream_word_count,
                           stream_words_by_length, survey_report, video_categories,
                           video_ratings, word_statistics)
 
@@ -249,3 +249,27 @@ def test_existing_output_needs_overwrite(spark, tmp_path):
         common_friends.main(args)
     common_friends.main([*args, "--overwrite"])
     assert read_text_lines(str(tmp_path / "out" / "common_friends")) == ["1,2\t3"]
+
+
+def test_stream_post_counts_job(spark, tmp_path):
+    from datetime import datetime
+    t = datetime(2019, 3, 1)
+    rows = [(1, "K_a.txt", "b'love it #Fun'", "en", t, t),
+            (1, "K_a.txt", "b'love it #Fun'", "en", t, t),
+            (2, "K_a.txt", "b'awful #fun'", "en", t, t)]
+    df = spark.createDataFrame(rows, "post_id bigint, file_name string, line string, "
+                                     "lang string, created_at timestamp_ntz, "
+                                     "fetched_at timestamp_ntz")
+    df.coalesce(1).write.parquet(str(tmp_path / "arrivals"))
+    write(str(tmp_path / "lexicon.csv"), "term,polarity\nlove,positive\nawful,negative\n")
+    stream_post_counts.main(["sentiment", "--input", str(tmp_path / "arrivals"),
+                             "--lexicon", str(tmp_path / "lexicon.csv"),
+                             "--output", str(tmp_path / "s"), "--checkpoint",
+                             str(tmp_path / "c1"), "--once"])
+    stream_post_counts.main(["hashtags", "--input", str(tmp_path / "arrivals"),
+                             "--output", str(tmp_path / "h"), "--checkpoint",
+                             str(tmp_path / "c2"), "--once"])
+    sentiment = spark.read.parquet(str(tmp_path / "s")).drop("batch_id").collect()
+    assert [tuple(r) for r in sentiment] == [("K_a.txt", 1, 1, 0, 2)]
+    tags = spark.read.parquet(str(tmp_path / "h")).drop("batch_id").collect()
+    assert [tuple(r) for r in tags] == [("#fun", 2)]
