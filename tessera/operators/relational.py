@@ -154,7 +154,8 @@ def with_global_position(df: DataFrame, order: Sequence[Column], out: str = "pos
     comes from ``monotonically_increasing_id`` (partition id in the high bits, row
     index in the low 33); each partition's offset is the count of all rows in earlier
     partitions, computed from one row per partition and broadcast back. Both uses of
-    the sorted data come from the same shuffle, reused within the query.
+    the sorted data come from the same shuffle, reused within the query. Partitions
+    must hold fewer than 2**33 rows, far above any sensible partition size.
     """
     sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     sorted_df = sorted_df.withColumn("_part", F.shiftright(F.col("_mid"), 33))
@@ -176,7 +177,10 @@ def positions_within_groups(df: DataFrame, key: str, value: str, out: str = "pos
     Positions come from one global sort by ``(key, value)``: a row's position in its
     group is its global position minus the group's first global position plus one.
     A group holding a third of all rows is spread over many range partitions instead
-    of landing in a single window task.
+    of landing in a single window task. The table of group starts has one row per key
+    and is broadcast when small (adaptive execution decides from its measured size);
+    otherwise the join streams the rows past one start row per key, and adaptive skew
+    handling splits a hot key's partition.
     """
     ranked = with_global_position(df, [F.col(key).asc_nulls_first(), F.col(value).asc()],
                                   "_gpos")
