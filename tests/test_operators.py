@@ -212,3 +212,32 @@ def test_friend_reports_on_odd_tables(spark):
     edges = [(r["src"], r["dst"]) for r in friends.edges_from_pairs(spark, tables).collect()]
     levels = {r["id"]: r["level"] for r in friends.bfs_levels(spark, tables).collect()}
     assert levels == bfs_brute(edges, friends.BFS_START)
+
+
+def test_matmul_shuffle_fallback_matches_broadcast(spark):
+    from tessera.operators.matrix import matmul
+    rng = random.Random(5)
+    m = [(rng.randrange(20), rng.randrange(6), float(rng.randrange(-3, 4))) for _ in range(80)]
+    n = [(rng.randrange(6), rng.randrange(4), float(rng.randrange(-3, 4))) for _ in range(20)]
+    mdf = spark.createDataFrame(m, "i bigint, j bigint, v double")
+    ndf = spark.createDataFrame(n, "i bigint, j bigint, v double")
+    small = {(r["i"], r["k"]): r["v"] for r in matmul(mdf, ndf).collect()}
+    large = {(r["i"], r["k"]): r["v"] for r in matmul(mdf, ndf, broadcast_max_cells=1).collect()}
+    brute = collections.defaultdict(float)
+    msum, nsum = collections.defaultdict(float), collections.defaultdict(float)
+    for i, j, v in m:
+        msum[(i, j)] += v
+    for j, k, v in n:
+        nsum[(j, k)] += v
+    for (i, j), a in msum.items():
+        for (jj, k), b in nsum.items():
+            if j == jj:
+                brute[(i, k)] += a * b
+    assert small == large == {key: v for key, v in brute.items() if v != 0}
+
+
+def test_bounded_broadcast_only_below_limit(spark):
+    df = spark.createDataFrame([(i,) for i in range(5)], "x int")
+    hinted = R.bounded_broadcast(df, 10)._jdf.queryExecution().logical().toString()
+    plain = R.bounded_broadcast(df, 2)._jdf.queryExecution().logical().toString()
+    assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
