@@ -218,3 +218,25 @@ def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
         F.col("n.leftChild").alias("left"), F.col("n.rightChild").alias("right"),
         F.col("n.split.featureIndex").alias("feature"),
         F.get(F.col("n.split.leftCategoriesOrThreshold"), 0).alias("threshold"))
+
+
+def load_model(spark: SparkSession, path: str):
+    """Load a saved classifier or clustering model of any of the supported kinds.
+
+    The model class is read from the one-line metadata the model writer saved.
+    """
+    from pyspark.ml.classification import (DecisionTreeClassificationModel,
+                                           LogisticRegressionModel, NaiveBayesModel,
+                                           RandomForestClassificationModel)
+    kinds = {
+        "NaiveBayesModel": NaiveBayesModel,
+        "DecisionTreeClassificationModel": DecisionTreeClassificationModel,
+        "RandomForestClassificationModel": RandomForestClassificationModel,
+        "LogisticRegressionModel": LogisticRegressionModel,
+        "KMeansModel": KMeansModel,
+    }
+    meta = spark.read.json(f"{path.rstrip('/')}/metadata").select("class").first()
+    name = meta["class"].rsplit(".", 1)[-1]
+    if name not in kinds:
+        raise ValueError(f"unsupported model class {meta['class']}")
+    return kinds[name].load(path)

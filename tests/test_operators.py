@@ -241,3 +241,22 @@ def test_bounded_broadcast_only_below_limit(spark):
     hinted = R.bounded_broadcast(df, 10)._jdf.queryExecution().logical().toString()
     plain = R.bounded_broadcast(df, 2)._jdf.queryExecution().logical().toString()
     assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
+
+
+def test_load_model_of_any_kind(spark, tmp_path):
+    points = spark.createDataFrame(
+        [(float(i % 2), [float((i * 3) % 7 + (5 if i % 2 else 0)), float(i % 3)])
+         for i in range(40)], "label double, f array<double>")
+    from pyspark.ml.functions import array_to_vector
+    data = points.select("label", array_to_vector("f").alias("features"))
+    for i, est in enumerate([L.naive_bayes(), L.decision_tree(3, 8), L.random_forest(2, 3, 8),
+                             L.logistic_regression(20), L.kmeans(2, 5)]):
+        model = est.fit(data)
+        path = str(tmp_path / f"m{i}")
+        model.write().save(path)
+        loaded = L.load_model(spark, path)
+        assert type(loaded) is type(model)
+        col = "prediction"
+        a = [r[col] for r in model.transform(data).collect()]
+        b = [r[col] for r in loaded.transform(data).collect()]
+        assert a == b
