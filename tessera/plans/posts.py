@@ -119,6 +119,25 @@ def extract_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.extract_urls(_corpus(spark, tables_dir))
 
 
+def film_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per film file: raw lines, distinct raw lines and distinct cleaned lines.
+
+    The funnel of the cleaning pipeline: how much de-duplication removes before and
+    after cleaning. Two partial aggregations (per line, then per cleaned text) feed one
+    count per film; no film's lines are gathered in one task.
+    """
+    lines = _film_lines(spark, tables_dir)
+    per_line = lines.groupBy("file_name", "line").agg(F.count(F.lit(1)).alias("copies"))
+    per_line = P.with_cleaned(per_line, "line", "cleaned")
+    raw = per_line.groupBy("file_name").agg(F.sum("copies").alias("raw_lines"),
+                                            F.count(F.lit(1)).alias("distinct_lines"))
+    cleaned = (per_line.select("file_name", "cleaned").distinct()
+               .groupBy("file_name").agg(F.count(F.lit(1)).alias("distinct_cleaned")))
+    return raw.join(cleaned, "file_name").select(
+        "file_name", F.col("raw_lines").cast("bigint"), F.col("distinct_lines").cast("bigint"),
+        F.col("distinct_cleaned").cast("bigint"))
+
+
 def invalid_post_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collected rows whose line is not a written-out bytes literal."""
     corpus = _corpus(spark, tables_dir)
@@ -271,6 +290,13 @@ INVALID_POST_LINES_SQL = f"""
 SELECT post_id, file_name, line, lang, created_at, fetched_at FROM post_lines
 WHERE NOT {_VALID_LITERAL}"""
 
+FILM_LINE_COUNTS_SQL = f"""
+WITH lines AS ({_FILM_LINES})
+SELECT file_name, count(*)::BIGINT AS raw_lines,
+       count(DISTINCT line)::BIGINT AS distinct_lines,
+       count(DISTINCT {_duckdb_clean('line')})::BIGINT AS distinct_cleaned
+FROM lines GROUP BY file_name"""
+
 # Streams, after the whole table has arrived, equal these batch results.
 STREAM_FILM_SENTIMENT_COUNTS_SQL = f"""
 WITH {_COUNTS}

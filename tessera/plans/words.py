@@ -35,6 +35,13 @@ def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.inverted_index(tokens, "file_name").select("word", "file_name", "n")
 
 
+def word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total and distinct token counts over all lines, in one row."""
+    tokens = X.tokenize(_lines(spark, tables_dir), "line")
+    return tokens.agg(F.count(F.lit(1)).alias("n_tokens"),
+                      F.count_distinct("word").alias("n_distinct"))
+
+
 def first_n(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first ten tokens in file, line and position order."""
     tokens = tokenize(spark, tables_dir)
@@ -64,6 +71,10 @@ INVERTED_INDEX_SQL = f"""
 WITH {_TOKENS}
 SELECT word, file_name, count(*)::BIGINT AS n FROM tokens GROUP BY word, file_name"""
 
+WORD_TOTALS_SQL = f"""
+WITH {_TOKENS}
+SELECT count(*)::BIGINT AS n_tokens, count(DISTINCT word)::BIGINT AS n_distinct FROM tokens"""
+
 FIRST_N_SQL = f"""
 WITH {_TOKENS}
 SELECT row_number() OVER (ORDER BY file_name, line_no, pos)::INT AS rank,

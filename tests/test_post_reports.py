@@ -24,6 +24,7 @@ CASES = [
     ("filter_posts", posts.filter_posts, posts.FILTER_POSTS_SQL),
     ("extract_urls", posts.extract_urls, posts.EXTRACT_URLS_SQL),
     ("invalid_post_lines", posts.invalid_post_lines, posts.INVALID_POST_LINES_SQL),
+    ("film_line_counts", posts.film_line_counts, posts.FILM_LINE_COUNTS_SQL),
 ]
 
 
