@@ -123,19 +123,19 @@ def film_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per film file: raw lines, distinct raw lines and distinct cleaned lines.
 
     The funnel of the cleaning pipeline: how much de-duplication removes before and
-    after cleaning. Two partial aggregations (per line, then per cleaned text) feed one
-    count per film; no film's lines are gathered in one task.
+    after cleaning. One chain of partial aggregations (per line, per cleaned text, per
+    film) carries the counts along, so each shuffle is smaller than the last and each
+    distinct line is cleaned once.
     """
     lines = _film_lines(spark, tables_dir)
     per_line = lines.groupBy("file_name", "line").agg(F.count(F.lit(1)).alias("copies"))
-    per_line = P.with_cleaned(per_line, "line", "cleaned")
-    raw = per_line.groupBy("file_name").agg(F.sum("copies").alias("raw_lines"),
-                                            F.count(F.lit(1)).alias("distinct_lines"))
-    cleaned = (per_line.select("file_name", "cleaned").distinct()
-               .groupBy("file_name").agg(F.count(F.lit(1)).alias("distinct_cleaned")))
-    return raw.join(cleaned, "file_name").select(
-        "file_name", F.col("raw_lines").cast("bigint"), F.col("distinct_lines").cast("bigint"),
-        F.col("distinct_cleaned").cast("bigint"))
+    per_cleaned = (P.with_cleaned(per_line, "line", "cleaned")
+                   .groupBy("file_name", "cleaned")
+                   .agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("lines")))
+    return per_cleaned.groupBy("file_name").agg(
+        F.sum("copies").cast("bigint").alias("raw_lines"),
+        F.sum("lines").cast("bigint").alias("distinct_lines"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_cleaned"))
 
 
 def invalid_post_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
