@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whitespace as Java's \s understands it: space, tab, LF, VT, FF, CR.
-
 # ---- post cleaning rules, applied in this order; each deletes every match ----
+# (Java regular expressions: \s is space, tab, LF, VT, FF or CR; . matches no line break.)
 # (1) web addresses; the dots are deliberately unescaped, so a long address takes the
 #     rest of the line with it while a short link goes alone.
 URL_RULE = r"(https?|ftp)://(www\d?|[a-zA-Z0-9]+)?.[a-zA-Z0-9-]+(\:|.)([a-zA-Z0-9.]+|(\d+)?)([/?:].*)?"

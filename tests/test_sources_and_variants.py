@@ -96,3 +96,17 @@ def test_text_batches_and_nth_row(spark, tmp_path):
     small = spark.createDataFrame([(i,) for i in range(5)], "v int")
     assert R.nth_row(small, 13, [F.col("v")]).count() == 0
     assert R.nth_row(small, 2, [F.col("v")]).collect()[0]["v"] == 1
+
+
+def test_edges_from_flat_matrix(spark):
+    flat = spark.createDataFrame([([0.0, 1.0, 0.0, 2.0, 0.0, -1.0],)], "cells array<double>")
+    got = sorted(tuple(r) for r in G.edges_from_flat_matrix(flat, "cells", 3).collect())
+    assert got == [(0, 1), (1, 0), (1, 2)]
+
+
+def test_posting_lists_repeat_files_per_occurrence(spark):
+    lines = spark.createDataFrame([("a.txt", "x y x"), ("b.txt", "x")],
+                                  "file_name string, line string")
+    index = X.inverted_index(X.tokenize(lines, "line", ["file_name"]))
+    lists = {r["word"]: list(r["docs"]) for r in X.posting_lists(index).collect()}
+    assert lists == {"x": ["a.txt", "a.txt", "b.txt"], "y": ["a.txt"]}
