@@ -18,6 +18,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores added as it takes to differ from all columns."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def map_texts(df: DataFrame, column: str, build: Callable[[], Callable[[bytes], tuple]],
               fields: str, keep: Sequence[str] = ()) -> DataFrame:
     """One output row per input row: the ``keep`` columns and what the function makes of a text.

@@ -91,6 +91,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                     (-F.col("best.place")).cast("bigint").alias("first_word")))
 
 
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
+               text_column: str = "text") -> DataFrame:
+    """``docs`` without the documents that hold a benchmark passage; all columns as they are.
+
+    Rows with a null id can't be told apart and stay.
+    """
+    leaks = find_leaks(docs, benchmark, id_column, text_column).select(quoted(id_column)).distinct()
+    return docs.join(leaks, id_column, "left_anti").select(*map(quoted, docs.columns))
+
+
 def leak_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents hold passages of which benchmark items."""
     return find_leaks(read_table(spark, tables_dir, "documents"),

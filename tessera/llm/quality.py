@@ -8,14 +8,14 @@ probabilities by a logistic curve fitted to labelled texts that the model was no
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import map_texts
+from tessera.llm.batches import map_texts, quoted, unused_name
 from tessera.llm.hashing import keys, word_hashes
 from tessera.sources.tables import read_table
 
@@ -145,8 +145,8 @@ def fit_quality(labelled: DataFrame, text_column: str = "text", label_column: st
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text",
-                  keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The kept columns of every row and ``score``, the probability that its text has label 1.
+                  keep: Sequence[str] = ("doc_id",), score_column: str = "score") -> DataFrame:
+    """The kept columns of every row and ``score_column``, the probability that its text has label 1.
 
     Null texts count as empty, and an empty text has the score of a text without features.
     Repeated rows each get their score; an empty table gives an empty result.
@@ -157,24 +157,32 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
         own = shared.value
         return lambda text: (own.score(text),)
 
-    return map_texts(docs, text_column, build, "score double", keep)
+    return map_texts(docs, text_column, build, f"{score_column} double", keep)
 
 
-def held_out(id_column: str = "doc_id"):
+def reject_low_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD,
+                       text_column: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose text scores ``threshold`` or more."""
+    score = unused_name(docs, "score")
+    scored = score_quality(docs, model, text_column, docs.columns, score)
+    return scored.where(F.col(score) >= threshold).select(*map(quoted, docs.columns))
+
+
+def held_out(id_column: str = "doc_id") -> Column:
     """Whether a row belongs to the fifth of ids that no model is fitted on."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 5 == 0, F.lit(False))
 
 
-def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Text and quality label of the labelled documents outside the held-out fifth."""
-    labels = read_table(spark, tables_dir, "labels").where(~held_out())
-    return (read_table(spark, tables_dir, "documents").select("doc_id", "text")
-            .join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id"))
+def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Id, text and quality label of the labelled documents outside the held-out fifth."""
+    known = labels.where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    return docs.select("doc_id", "text").join(known, "doc_id")
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score and decision for every document, the model fitted outside the held-out fifth."""
-    model = fit_quality(training_rows(spark, tables_dir))
-    scored = score_quality(read_table(spark, tables_dir, "documents"), model)
-    return scored.select("doc_id", held_out().alias("held_out"), "score",
-                         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+    docs = read_table(spark, tables_dir, "documents")
+    model = fit_quality(training_rows(docs, read_table(spark, tables_dir, "labels")))
+    return score_quality(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

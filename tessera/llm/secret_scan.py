@@ -23,7 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import map_texts
+from tessera.llm.batches import map_texts, quoted, unused_name
 from tessera.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "random")
@@ -168,13 +168,10 @@ def redact_secrets(docs: DataFrame, text_column: str = "text", mark: str = "[sec
     def build() -> Callable[[bytes], tuple]:
         return lambda text: (redact(text.decode("utf-8", "replace"), mark),)
 
-    name = "_redacted"
-    while name in docs.columns:
-        name += "_"
-    out = map_texts(docs.withColumn(name, F.col(text_column)), text_column, build,
-                    f"{name} string", docs.columns)
-    text = F.when(F.col(text_column).isNotNull(), F.col(name))
-    return out.withColumn(text_column, text).select(docs.columns)
+    name = unused_name(docs, "redacted")
+    out = map_texts(docs, text_column, build, f"{name} string", docs.columns)
+    text = F.when(F.col(quoted(text_column)).isNotNull(), F.col(name))
+    return out.withColumn(text_column, text).select(*map(quoted, docs.columns))
 
 
 def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -183,6 +183,18 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
                         F.coalesce("component", "node", "id").alias("component_id")).checkpoint())
 
 
+def drop_near_duplicates(docs: DataFrame, words: int, percent: int, id_column: str = "doc_id",
+                         text_column: str = "text") -> DataFrame:
+    """``docs`` with only the document of the smallest id from each group of similar ones.
+
+    All columns stay as they are. Documents without words stay, as do rows with a null id;
+    ids are unique, and rows that repeat one stay or go together.
+    """
+    classes = similar_documents(docs, words, percent, id_column, text_column)
+    copies = classes.where(F.col("component_id") < F.col(quoted(id_column))).select(quoted(id_column))
+    return docs.join(copies, id_column, "left_anti").select(*map(quoted, docs.columns))
+
+
 def similarity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return similar_documents(read_table(spark, tables_dir, "documents"))
