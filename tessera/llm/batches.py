@@ -26,6 +26,14 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def sent_if_small(df: DataFrame, most_rows: int) -> DataFrame:
+    """``df``, marked for sending to all tasks if it has at most ``most_rows`` rows.
+
+    Larger ones are joined by a shuffle instead; the result is the same.
+    """
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
 def map_texts(df: DataFrame, column: str, build: Callable[[], Callable[[bytes], tuple]],
               fields: str, keep: Sequence[str] = ()) -> DataFrame:
     """One output row per input row: the ``keep`` columns and what the function makes of a text.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import quoted
+from tessera.llm.batches import quoted, sent_if_small
 from tessera.sources.tables import read_table
 
 MASKS = ("1101011", "1110010111")
@@ -71,13 +71,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                              word_list(F.col(quoted(item_text_column))).alias("words"))
     seeds = (with_seeds(items).groupBy("seed", "item", F.col("at").alias("item_at"))
              .agg(F.first("words").alias("item_words")))
-    if seeds.select("seed").limit(MAX_SENT_SEEDS + 1).count() <= MAX_SENT_SEEDS:
-        seeds = F.broadcast(seeds)
     texts = docs.select(F.col(quoted(id_column)).alias("id"),
                         word_list(F.col(quoted(text_column))).alias("words"))
     start = F.col("at") - F.col("item_at")
     score = stretch_score(F.col("words"), start, F.col("item_words"))
-    found = (with_seeds(texts).join(seeds, "seed")
+    found = (with_seeds(texts).join(sent_if_small(seeds, MAX_SENT_SEEDS), "seed")
              .select("id", "item", F.size("item_words").alias("item_words"),
                      start.alias("first_word"), score.alias("score")))
     best = F.max(F.struct("score", (-F.col("first_word")).alias("place"), "item_words"))

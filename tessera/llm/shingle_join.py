@@ -4,10 +4,13 @@ The overlap counts of all pairs are the product of the document-by-shingle incid
 with its transpose. Most of it is never computed:
 
 * Documents with equal sets are one row of the matrix.
-* A pair can only link if the two share one of their first few shingles in a common order, so
-  the product's first column block holds just these. The order puts shingles that many
-  documents hold last. It only affects speed: any common order gives the same links.
-* Each shared shingle belongs to the smallest document that holds it, and the documents of one
+* The first column block holds the ``SAMPLED`` shingles of each document with the smallest
+  hashes. Two documents that link share most of these, so each offers only the ``OFFERED``
+  rarest of them, and the shared ones that both offer name the candidates. The chance that two
+  such documents offer no common shingle is below one in a billion, as they would have to
+  differ in two thirds of a random sample although they differ in a fifth of their shingles at
+  most. Short documents offer what the bound of their sizes calls for, which is certain.
+* Each offered shingle belongs to the smallest document that holds it, and the documents of one
   such leader form a row block. Overlap counts are accumulated over all columns inside the
   block, and pairs below the bound that follows from their sizes are discarded. A block with
   many shingles is divided, and each pair of its parts is a block.
@@ -21,67 +24,31 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import map_texts, quoted, sorted_groups
+from tessera.llm.batches import map_texts, quoted, sent_if_small, sorted_groups
 from tessera.llm.components import Forest, connected_components
 from tessera.llm.hashing import shingle_hashes, word_hashes
 from tessera.llm.scratch import scratch_table
 from tessera.sources.tables import read_table
 
 WORDS, PERCENT = 4, 85
-COUNTER_BITS = 20
+SAMPLED, OFFERED = 48, 32
 BLOCK_SHINGLES = 4_000_000
 # At most so many candidate documents (16 bytes each) are sent to all tasks to pick their sets.
 MAX_SENT_CANDIDATES = 4_000_000
 
 
-def shingle_set(text: bytes, words: int) -> tuple[int, int, int, bytes]:
-    """Size, a 128-bit key and the sorted hashes of a text's shingle set."""
+def shingle_set(text: bytes, words: int) -> tuple[int, int, int, list[int], bytes]:
+    """Size, a 128-bit key, the first hashes and all sorted hashes of a text's shingle set."""
     import xxhash
 
-    found = np.unique(shingle_hashes(word_hashes(text), words)).tobytes()
-    key = xxhash.xxh3_128_digest(found)
-    return (len(found) // 8, int.from_bytes(key[:8], "little", signed=True),
-            int.from_bytes(key[8:], "little", signed=True), found)
-
-
-def counter_slots(hashes: np.ndarray) -> np.ndarray:
-    """The slot of a shared counter that each shingle falls into."""
-    return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
-
-
-def count_common(sets: DataFrame) -> np.ndarray:
-    """About how many documents hold the shingles of each counter slot; 0 for ordinary slots.
-
-    Every task counts all its shingles and passes on the slots well above its own average.
-    """
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNTER_BITS, np.int64)
-        for batch in batches:
-            for found in batch.column(0):
-                np.add.at(counts, counter_slots(np.frombuffer(found.as_buffer(), np.uint64)), 1)
-        mean = counts.mean()
-        high = np.flatnonzero(counts > mean + 6 * np.sqrt(mean) + 4)
-        yield pa.RecordBatch.from_arrays([pa.array(high), pa.array(counts[high])], ["slot", "n"])
-
-    common = np.zeros(1 << COUNTER_BITS, np.int64)
-    sums = sets.select("found").mapInArrow(run, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n"))
-    for slot, n in sums.toLocalIterator():  # one row for each slot at most
-        common[slot] = n
-    return common
-
-
-def first_shingles(hashes: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    """The shingles of which any set that links with this one must hold at least one."""
-    n = len(hashes)
-    length = n - -(-percent * n // 100) + 1
-    weight = common[counter_slots(hashes)]
-    rare = hashes[weight == 0]
-    if len(rare) >= length:
-        return rare[:length]
-    return hashes[np.lexsort((hashes, weight))[:length]]
+    found = np.unique(shingle_hashes(word_hashes(text), words))
+    key = xxhash.xxh3_128_digest(found.tobytes())
+    return (len(found), int.from_bytes(key[:8], "little", signed=True),
+            int.from_bytes(key[8:], "little", signed=True),
+            found[:SAMPLED].view(np.int64).tolist(), found.tobytes())
 
 
 def connecting_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -123,27 +90,23 @@ def block_links(blocks: DataFrame, percent: int) -> DataFrame:
 
 def candidate_blocks(sets: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Which documents meet in which block: leader, left, right and node."""
-    shared = sets.sparkSession.sparkContext.broadcast(count_common(sets))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = shared.value
-        for batch in batches:
-            firsts = [first_shingles(np.frombuffer(x.as_buffer(), np.uint64), common, percent)
-                      .view(np.int64) for x in batch.column(2)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(firsts, pa.list_(pa.int64()))],
-                ["node", "size", "firsts"])
-
-    firsts = (sets.where("size > 0").select("id", "size", "found")
-              .mapInArrow(run, "node bigint, size bigint, firsts array<bigint>"))
-    places = (firsts.join(nodes.select("node"), "node")
+    places = (sets.select(F.col("id").alias("node"), "size", "firsts").join(nodes.select("node"), "node")
               .select("node", "size", F.explode("firsts").alias("shingle")).repartition("shingle"))
-    leaders = (places.groupBy("shingle").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-               .where("leader < last").select("shingle", "leader"))
-    members = places.join(leaders, "shingle").groupBy("leader", "node").agg(F.max("size").alias("size"))
-    members = members.checkpoint()
+    holders = (places.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("leader"))
+               .where("n > 1"))
+    of_node = Window.partitionBy("node")  # at most SAMPLED rows
+    sampled = F.least("size", F.lit(SAMPLED))
+    certain = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    offered = F.when(F.col("size") <= SAMPLED * percent // 100, certain).otherwise(OFFERED)
+    # Shingles that nobody else holds are the rarest; they take their places without being listed.
+    left_for_shared = offered - (sampled - F.count("*").over(of_node))
+    members = (places.join(holders, "shingle")
+               .withColumn("rank", F.row_number().over(of_node.orderBy("n", "shingle")))
+               .withColumn("most", left_for_shared).where("rank <= most")
+               .groupBy("leader", "node").agg(F.max("size").alias("size")).checkpoint())
     parts = members.groupBy("leader").agg(
-        F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("parts"))
+        F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("parts"),
+        F.count("*").alias("n")).where("n > 1").drop("n")
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     return (members.join(parts, "leader").select("leader", "node", own.alias("own"), others.alias("other"))
@@ -166,15 +129,13 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     source = docs.select(F.col(quoted(id_column)).cast("bigint").alias("id"),
                          F.col(quoted(text_column)).alias("text"))
     hashed = map_texts(source, "text", lambda: lambda text: shingle_set(text, words),
-                       "size bigint, key1 bigint, key2 bigint, found binary", ["id"])
+                       "size bigint, key1 bigint, key2 bigint, firsts array<bigint>, found binary", ["id"])
     with scratch_table(spark, hashed, "shingles") as sets:
         nodes = (sets.where("size > 0").groupBy("key1", "key2").agg(F.min("id").alias("node"))
                  .checkpoint())
         blocks = candidate_blocks(sets, nodes, percent)
-        wanted = blocks
-        if blocks.limit(MAX_SENT_CANDIDATES + 1).count() <= MAX_SENT_CANDIDATES:
-            wanted = F.broadcast(blocks)
-        filled = (sets.select(F.col("id").alias("node"), "found").join(wanted, "node")
+        filled = (sets.select(F.col("id").alias("node"), "found")
+                  .join(sent_if_small(blocks, MAX_SENT_CANDIDATES), "node")
                   .select("leader", "left", "right", "node", "found"))
         components = connected_components(block_links(filled, percent))
         return (sets.select("id", "size", "key1", "key2").join(nodes, ["key1", "key2"], "left")
