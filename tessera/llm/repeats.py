@@ -30,7 +30,7 @@ from tessera.sources.tables import read_table
 
 LENGTH = 400
 GRAM = 32
-SHALLOW_DEPTH = GRAM + 16
+SHALLOW_DEPTH = 8
 BLOCK_CONTEXTS = 2_048
 # Tables of places with at most so many rows (of about 16 bytes) are sent to all tasks.
 MAX_SENT_PLACES = 8_000_000
@@ -94,51 +94,37 @@ def common_prefix(a: bytes, b: bytes) -> int:
     return low
 
 
-def byte_at(string: bytes, depth: int) -> int:
-    """The byte at ``depth``, or -1 behind the end."""
-    return string[depth] if depth < len(string) else -1
-
-
 def blind_trie_order(strings: Sequence[bytes], group: list[int]) -> list[int]:
     """``group`` in the order of its strings, by inserting them into a blind trie.
 
-    Inner nodes are pairs of the depth at which strings differ and the children by byte. The way
-    down compares only those bytes; one comparison with the leaf reached then tells where the
-    new string branches off.
+    Inner nodes are pairs of the depth at which strings differ and the children by byte (empty
+    behind a string's end). The way down compares only those bytes; one comparison with the leaf
+    reached then tells where the new string branches off.
     """
     root: list | int = group[0]
     for new in group[1:]:
         string, node = strings[new], root
         while isinstance(node, list):
-            children = node[1]
-            node = children.get(byte_at(string, node[0])) if byte_at(
-                string, node[0]) in children else next(iter(children.values()))
-        depth = common_prefix(string, strings[node if isinstance(node, int) else node[0]])
+            depth, children = node
+            node = children.get(string[depth:depth + 1], next(iter(children.values())))
         leaf = strings[node]
+        depth = common_prefix(string, leaf)
         parent, node = None, root
         while isinstance(node, list) and node[0] < depth:
-            parent, node = node, node[1][byte_at(string, node[0])]
-        own = byte_at(string, depth)
+            parent, node = node, node[1][string[node[0]:node[0] + 1]]
         if isinstance(node, list) and node[0] == depth:
-            if own in node[1]:  # equal strings end here together
-                node[1][own] = [len(string) + 1, {-1: node[1][own], -2: new}]
-            else:
-                node[1][own] = new
+            node[1][string[depth:depth + 1]] = new
             continue
-        other = byte_at(leaf, depth)
-        if own == other:  # equal strings: any order will do
-            fork = [len(string) + 1, {-1: node, -2: new}]
-        else:
-            fork = [depth, {other: node, own: new}]
+        fork = [depth, {leaf[depth:depth + 1]: node, string[depth:depth + 1]: new}]
         if parent is None:
             root = fork
         else:
-            parent[1][byte_at(string, parent[0])] = fork
+            parent[1][string[parent[0]:parent[0] + 1]] = fork
     order, stack = [], [root]
     while stack:
         node = stack.pop()
         if isinstance(node, list):
-            stack += [node[1][b] for b in sorted(node[1], reverse=True)]
+            stack += [node[1][head] for head in sorted(node[1], reverse=True)]
         else:
             order.append(node)
     return order
@@ -147,15 +133,16 @@ def blind_trie_order(strings: Sequence[bytes], group: list[int]) -> list[int]:
 def deep_shallow_order(strings: Sequence[bytes], depth: int = 0) -> list[int]:
     """The numbers of distinct ``strings`` in lexicographic order; all agree up to ``depth``."""
     order: list[int] = []
+    deepest = depth + SHALLOW_DEPTH
     stack = [(list(range(len(strings))), depth)]
     while stack:
         group, depth = stack.pop()
         if len(group) < 2:
             order += group
-        elif depth >= SHALLOW_DEPTH:
+        elif depth >= deepest:
             order += blind_trie_order(strings, group)
         else:
-            heads = [byte_at(strings[i], depth) for i in group]
+            heads = [strings[i][depth:depth + 1] for i in group]
             pivot = heads[len(heads) // 2]
             stack.append(([i for i, h in zip(group, heads) if h > pivot], depth))
             stack.append(([i for i, h in zip(group, heads) if h == pivot], depth + 1))
@@ -199,17 +186,18 @@ def shared_windows(before: list[bytes], after: list[bytes], length: int) -> Iter
     turns = np.unique(np.concatenate([[0, most + 1], left_shared + 1, length - right_shared,
                                       lefts + 1, length - rights]))
     turns = turns[(turns >= 0) & (turns <= most + 1)]
-    covered = np.zeros((len(turns) - 1, n), bool)
-    for k, back in enumerate(turns[:-1]):
+    covered = np.zeros((n, len(turns) + 1), np.int8)
+    for k, back in enumerate(turns[:-1], 1):
         whole = np.flatnonzero((lefts >= back) & (rights >= length - back))
         if len(whole) > 1:
             left = np.cumsum(left_shared < back)[left_rank[whole]]
             right = np.cumsum(right_shared < length - back)[right_rank[whole]]
             _, kind, size = np.unique(left * (len(right_shared) + 1) + right,
                                       return_inverse=True, return_counts=True)
-            covered[k, whole[size[kind] > 1]] = True
-    for k, i in np.argwhere(covered).tolist():
-        yield i, 1 - int(turns[k + 1]), length - int(turns[k])
+            covered[whole[size[kind] > 1], k] = 1
+    change = np.diff(covered, axis=1)
+    for (i, first), last in zip(np.argwhere(change > 0).tolist(), np.nonzero(change < 0)[1]):
+        yield i, 1 - int(turns[last]), length - int(turns[first])
 
 
 def cut_contexts(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
