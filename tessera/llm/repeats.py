@@ -31,7 +31,7 @@ from tessera.sources.tables import read_table
 LENGTH = 400
 GRAM = 32
 SHALLOW_DEPTH = 8
-BLOCK_CONTEXTS = 2_048
+BLOCK_CONTEXTS = 8_192
 # Tables of places with at most so many rows (of about 16 bytes) are sent to all tasks.
 MAX_SENT_PLACES = 8_000_000
 PLACE_BITS = 23
@@ -161,7 +161,8 @@ def shared_windows(before: list[bytes], after: list[bytes], length: int) -> Iter
     """Which windows around an anchor occur in several contexts.
 
     ``before`` holds what precedes the anchor, backwards, and ``after`` what follows it. Yields
-    (context, from, to), relative to the anchor: stretches that shared windows cover.
+    (context, from, to), relative to the anchor: what its shared windows cover. As all of them
+    hold the anchor's gram, this is one stretch.
     """
     most = length - GRAM  # the farthest that a window starts before its anchor
     if len(after) == 2:
@@ -186,18 +187,19 @@ def shared_windows(before: list[bytes], after: list[bytes], length: int) -> Iter
     turns = np.unique(np.concatenate([[0, most + 1], left_shared + 1, length - right_shared,
                                       lefts + 1, length - rights]))
     turns = turns[(turns >= 0) & (turns <= most + 1)]
-    covered = np.zeros((n, len(turns) + 1), np.int8)
-    for k, back in enumerate(turns[:-1], 1):
+    near, far = np.full(n, length), np.full(n, -1)
+    for back, end in zip(turns, turns[1:]):
         whole = np.flatnonzero((lefts >= back) & (rights >= length - back))
         if len(whole) > 1:
             left = np.cumsum(left_shared < back)[left_rank[whole]]
             right = np.cumsum(right_shared < length - back)[right_rank[whole]]
             _, kind, size = np.unique(left * (len(right_shared) + 1) + right,
                                       return_inverse=True, return_counts=True)
-            covered[whole[size[kind] > 1], k] = 1
-    change = np.diff(covered, axis=1)
-    for (i, first), last in zip(np.argwhere(change > 0).tolist(), np.nonzero(change < 0)[1]):
-        yield i, 1 - int(turns[last]), length - int(turns[first])
+            shared = whole[size[kind] > 1]
+            near[shared] = np.minimum(near[shared], back)
+            far[shared] = end - 1
+    for i in np.flatnonzero(far >= 0).tolist():
+        yield i, -int(far[i]), length - int(near[i])
 
 
 def cut_contexts(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
@@ -296,7 +298,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_
              .select("row", F.inline("found")).repartition("gram"))
     repeated = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     places = (found.join(repeated, "gram").groupBy("row")
-              .agg(F.collect_set("place").alias("places")).checkpoint())
+              .agg(F.collect_set(F.col("place").cast("int")).alias("places")).checkpoint())
     n_places = F.sum(F.size("places"))
     small = (places.agg(n_places).first()[0] or 0) <= MAX_SENT_PLACES
     cut = cut_contexts(rows, F.broadcast(places) if small else places, length)
@@ -306,12 +308,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_
                   .select("key1", "key2", (-F.col("back")).alias("start"),
                           (F.col("size") - F.col("back")).alias("end")))
         shared = compare_contexts(cuts.where("context is not null"), length).unionByName(copies)
-        stretches = shared.groupBy("key1", "key2").agg(
-            F.collect_set(F.struct("start", "end")).alias("stretches"))
-        moved = F.transform("stretches", lambda s: F.struct(
-            (s["start"] + F.col("place")).alias("start"), (s["end"] + F.col("place")).alias("end")))
-        spans = (cuts.select("row", "place", "key1", "key2").distinct().join(stretches, ["key1", "key2"])
-                 .groupBy("row").agg(F.flatten(F.collect_list(moved)).alias("spans")).checkpoint())
+        stretches = shared.groupBy("key1", "key2").agg(F.min("start").alias("start"),
+                                                       F.max("end").alias("end"))
+        # One number for each span keeps the table small enough to send.
+        span = (F.col("place") + F.col("start")) * (1 << 32) + F.col("place") + F.col("end")
+        spans = (cuts.select("row", "place", "key1", "key2").join(stretches, ["key1", "key2"])
+                 .groupBy("row").agg(F.collect_set(span).alias("spans")).checkpoint())
     small = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= MAX_SENT_PLACES
     joined = rows.join(F.broadcast(spans) if small else spans, "row", "left").select("id", "text", "spans")
 
@@ -319,7 +321,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_
         for batch in batches:
             made = []
             for one, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                gone = merge_spans((s["start"], s["end"]) for s in spans or ())
+                gone = merge_spans(divmod(s, 1 << 32) for s in spans or ())
                 edges = [0, *[x for span in gone for x in span], len(one)]
                 kept = b"".join(one[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 made.append((len(one), [{"start": a, "end": b} for a, b in gone], kept))
