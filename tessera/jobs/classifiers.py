@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import metrics as Me
 from tessera.operators import ml as L
@@ -18,10 +17,7 @@ def load_split(spark: SparkSession, path: str, test_fraction: float
                ) -> tuple[DataFrame, DataFrame]:
     """LIBSVM points split by a seeded hash of each point's label and features."""
     points = L.read_libsvm(spark, path, NUM_FEATURES)
-    keyed = points.withColumn("_key", F.to_json(F.struct(
-        "label", vector_to_array("features").alias("f"))))
-    train, test = L.keyed_split(keyed, test_fraction, ["_key"], SEED)
-    return train.drop("_key"), test.drop("_key")
+    return L.keyed_split(points, test_fraction, ["label", "features"], SEED)
 
 
 def report_accuracy(scored: DataFrame, output: str, mode: str = "errorifexists") -> None:

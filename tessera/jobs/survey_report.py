@@ -22,7 +22,7 @@ from tessera.sources.sinks import write_csv
 def main(argv: list[str] | None = None) -> int:
     args = parser(__doc__.splitlines()[0]).parse_args(argv)
     spark = session(args, "survey-report")
-    raw = read_csv(spark, args.input)
+    raw = read_csv(spark, args.input, multi_line=True)
     survey = raw.toDF(*[c.strip().lower() for c in raw.columns]).persist()
     write_csv(survey, out(args, "copy"), header=True, mode=write_mode(args))
     order = [F.col(c).asc_nulls_first() for c in survey.columns]

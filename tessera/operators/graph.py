@@ -113,8 +113,9 @@ def degree_ratios(edges: DataFrame, k: int = 10) -> DataFrame:
 
 def edges_from_cells(cells: DataFrame) -> DataFrame:
     """Adjacency cells ``(i, j, v)`` to directed edges: one per cell whose sum is non-zero."""
-    summed = cells.groupBy("i", "j").agg(F.sum("v").alias("v"))
-    return summed.where(F.col("v") != 0).select(F.col("i").alias("src"), F.col("j").alias("dst"))
+    summed = cells.groupBy("i", "j").agg(F.sum("v").alias("v"), F.sum(F.abs("v")).alias("size"))
+    # Parts that cancel may leave a rounding error, far below the parts themselves.
+    return summed.where(F.abs("v") > 1e-12 * F.col("size")).select(F.col("i").alias("src"), F.col("j").alias("dst"))
 
 
 def edges_from_flat_matrix(flat: DataFrame, values_col: str, n: int) -> DataFrame:

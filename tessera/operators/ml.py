@@ -17,6 +17,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.relational import repeat_rows
+
 DEFAULT_SEED = 11
 _HASH_RANGE = 1 << 52
 
@@ -65,17 +67,27 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int) -> DataFrame:
     return spark.read.format("libsvm").option("numFeatures", num_features).load(path)
 
 
-def split_side(key_cols: Sequence[Column], test_fraction: float,
-               seed: int = DEFAULT_SEED) -> Column:
-    """``test`` or ``train`` from a seeded hash of the row's key columns."""
+def with_split_side(df: DataFrame, key_cols: Sequence[str], test_fraction: float,
+                    seed: int = DEFAULT_SEED, out: str = "side") -> DataFrame:
+    """The key columns of all rows, with ``test`` or ``train`` in ``out``.
+
+    Of ``n`` rows with equal keys, ``floor(n * test_fraction + u)`` are test rows, ``u`` being a
+    seeded hash of the key in [0, 1). So the share also holds when one key makes up most rows,
+    and the sides don't depend on how the rows are partitioned.
+    """
     u = F.pmod(F.xxhash64(F.lit(seed), *key_cols), F.lit(_HASH_RANGE)) / F.lit(float(_HASH_RANGE))
-    return F.when(u < F.lit(test_fraction), F.lit("test")).otherwise(F.lit("train"))
+    counts = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
+    n_test = F.floor(F.col("_n") * test_fraction + u).cast("bigint")
+    sides = F.array(F.struct(F.lit("test").alias(out), n_test.alias("_rows")),
+                    F.struct(F.lit("train").alias(out), (F.col("_n") - n_test).alias("_rows")))
+    sided = counts.select(*key_cols, F.inline(sides))
+    return repeat_rows(sided, "_rows", "_index").drop("_rows", "_index")
 
 
 def keyed_split(df: DataFrame, test_fraction: float, key_cols: Sequence[str],
                 seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
-    """(train, test): disjoint, complete and stable under repartitioning."""
-    sided = df.withColumn("_side", split_side([F.col(c) for c in key_cols], test_fraction, seed))
+    """(train, test) of the key columns: disjoint, complete and stable under repartitioning."""
+    sided = with_split_side(df, key_cols, test_fraction, seed, "_side")
     train = sided.where(F.col("_side") == "train").drop("_side")
     test = sided.where(F.col("_side") == "test").drop("_side")
     return train, test

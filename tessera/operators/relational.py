@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
+
 ColumnLike = str | Column
 
 # Rows per side below which a join side counts as small enough to broadcast.
@@ -153,12 +155,14 @@ def with_global_position(df: DataFrame, order: Sequence[Column], out: str = "pos
     The data is range-partitioned and sorted once. Within a partition, the row index
     comes from ``monotonically_increasing_id`` (partition id in the high bits, row
     index in the low 33); each partition's offset is the count of all rows in earlier
-    partitions, computed from one row per partition and broadcast back. Both uses of
-    the sorted data come from the same shuffle, reused within the query. Partitions
-    must hold fewer than 2**33 rows, far above any sensible partition size.
+    partitions, computed from one row per partition and broadcast back. The sorted rows
+    and their ids are written to a checkpoint first: sorted a second time, they could be
+    cut into other partitions. Partitions must hold fewer than 2**33 rows, far above any
+    sensible partition size.
     """
+    checkpoint_root(df.sparkSession)
     sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    sorted_df = sorted_df.withColumn("_part", F.shiftright(F.col("_mid"), 33))
+    sorted_df = sorted_df.withColumn("_part", F.shiftright(F.col("_mid"), 33)).checkpoint()
     sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: a cumulative sum over them is tiny.
     offsets = sizes.select(
@@ -171,22 +175,48 @@ def with_global_position(df: DataFrame, order: Sequence[Column], out: str = "pos
         "_mid", "_part", "_offset")
 
 
+def repeat_rows(df: DataFrame, times: str, out: str, at_once: int = 65_536) -> DataFrame:
+    """Each row ``times`` times, numbered from 0 in ``out``.
+
+    A row that repeats often is first divided into stretches of ``at_once``, which are spread
+    over all tasks.
+    """
+    last = F.floor((F.col(times) - 1) / at_once).cast("bigint")
+    stretches = (df.where(F.col(times) > 0)
+                 .withColumn("_stretch", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
+                 .repartition(*df.columns, "_stretch"))
+    first = F.col("_stretch") * at_once
+    numbers = F.sequence(first, F.least(F.col(times), first + at_once) - 1)
+    return stretches.withColumn(out, F.explode(numbers)).drop("_stretch")
+
+
+def sorted_values(df: DataFrame, value: str, out: str = "pos") -> DataFrame:
+    """``(value, out)``: all values, repeats kept, with their 1-based places in ascending order.
+
+    Equal values are interchangeable, so only distinct values and their counts are sorted, and
+    a frequent value costs one row until the result is written out.
+    """
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    placed = running_totals(counts, [F.col(value).asc_nulls_first()], ["_n"], "_upto")
+    rows = repeat_rows(placed, "_n", "_index")
+    return rows.select(value, (F.col("_upto_n") - F.col("_n") + F.col("_index") + 1).alias(out))
+
+
 def positions_within_groups(df: DataFrame, key: str, value: str, out: str = "pos") -> DataFrame:
-    """1-based position of each row when its group's values are sorted ascending.
-
-    Positions come from one global sort by ``(key, value)``: a row's position in its
-    group is its global position minus the group's first global position plus one.
-    A group holding a third of all rows is spread over many range partitions instead
-    of landing in a single window task. The table of group starts has one row per key
-    and is broadcast when small (adaptive execution decides from its measured size);
-    otherwise the join streams the rows past one start row per key, and adaptive skew
-    handling splits a hot key's partition.
+    """``(key, value, out)``: all values with their 1-based places in the group's ascending order.
+
+    Works on distinct pairs and their counts, as :func:`sorted_values` does: a group's places
+    start where its first value lies in the order of all pairs.
     """
-    ranked = with_global_position(df, [F.col(key).asc_nulls_first(), F.col(value).asc()],
-                                  "_gpos")
-    firsts = ranked.groupBy(key).agg(F.min("_gpos").alias("_first"))
-    joined = ranked.join(firsts, ranked[key].eqNullSafe(firsts[key])).drop(firsts[key])
-    return joined.withColumn(out, F.col("_gpos") - F.col("_first") + 1).drop("_gpos", "_first")
+    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    order = [F.col(key).asc_nulls_first(), F.col(value).asc_nulls_first()]
+    placed = running_totals(counts, order, ["_n"], "_upto").withColumn(
+        "_before", F.col("_upto_n") - F.col("_n"))
+    firsts = placed.groupBy(F.col(key).alias("_key")).agg(F.min("_before").alias("_first"))
+    joined = placed.join(firsts, F.col(key).eqNullSafe(F.col("_key"))).select(
+        key, value, "_n", (F.col("_before") - F.col("_first")).alias("_start"))
+    rows = repeat_rows(joined, "_n", "_index")
+    return rows.select(key, value, (F.col("_start") + F.col("_index") + 1).alias(out))
 
 
 def running_totals(df: DataFrame, order: Sequence[Column], cols: Sequence[str],
@@ -198,7 +228,10 @@ def running_totals(df: DataFrame, order: Sequence[Column], cols: Sequence[str],
     from one row per slice, broadcast back; no single task ever holds all rows. With
     ``grand_prefix``, the grand total of each column rides along the same broadcast.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    # Kept, since a second range partitioning could cut the order elsewhere.
+    ranged = (df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+              .checkpoint())
     inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = ranged.select("*", *[F.sum(c).over(inside).alias(f"_local_{c}") for c in cols])

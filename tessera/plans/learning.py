@@ -40,13 +40,15 @@ def scan_libsvm(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line with its side of a seeded 70/30 split."""
     lines = read_table(spark, tables_dir, "libsvm_lines")
-    return lines.select("line", L.split_side([F.col("line")], 0.3, SEED).alias("side"))
+    return L.with_split_side(lines, ["line"], 0.3, SEED)
 
 
 def split_points(spark: SparkSession, tables_dir: str, test_fraction: float
                  ) -> tuple[DataFrame, DataFrame]:
     """Points split by a seeded hash of the line into (train, test)."""
-    return L.keyed_split(points(spark, tables_dir), test_fraction, ["line"], SEED)
+    lines = read_table(spark, tables_dir, "libsvm_lines")
+    train, test = L.keyed_split(lines, test_fraction, ["line"], SEED)
+    return L.libsvm_points(train, NUM_FEATURES), L.libsvm_points(test, NUM_FEATURES)
 
 
 def fit(estimator, train: DataFrame) -> Model:

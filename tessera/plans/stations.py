@@ -147,8 +147,7 @@ def secondary_sort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_sort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every trip duration with its 1-based place in ascending order."""
     trips = _trips(spark, tables_dir).select("duration_sec")
-    return R.with_global_position(trips, [F.col("duration_sec").asc()], "pos").select(
-        "pos", "duration_sec")
+    return R.sorted_values(trips, "duration_sec", "pos").select("pos", "duration_sec")
 
 
 # ---- DuckDB statements of the same reports (tables registered as views by name) ----

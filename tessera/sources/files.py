@@ -25,15 +25,16 @@ def read_corpus(spark: SparkSession, folder: str, suffix: str = ".txt") -> DataF
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
-             header: bool = True, sep: str = ",") -> DataFrame:
+             header: bool = True, sep: str = ",", multi_line: bool = False) -> DataFrame:
     """A CSV file read with every column a string; malformed rows are dropped.
 
-    Which rows count as malformed must not depend on the columns a later query
-    reads, so the CSV parser's column pruning is switched off for the session.
+    Set ``multi_line`` where quoted values may hold line breaks; each file is then read by one
+    task. Which rows count as malformed must not depend on the columns a later query reads,
+    so the parser's column pruning is off for this table.
     """
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     reader = (spark.read.option("header", header).option("sep", sep)
-              .option("mode", "DROPMALFORMED").option("multiLine", True).option("escape", '"'))
+              .option("mode", "DROPMALFORMED").option("multiLine", multi_line).option("escape", '"')
+              .option("columnPruning", False))
     if columns:
         reader = reader.schema(", ".join(f"`{c}` string" for c in columns))
     else:

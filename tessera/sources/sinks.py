@@ -35,11 +35,12 @@ def write_single(df: DataFrame, path: str, order_by: Sequence[Column], style: st
                  mode: str = "errorifexists") -> None:
     """Write an ordered result as one text file in that order.
 
-    The sort runs in parallel over range partitions; the sorted partitions are then
-    concatenated in order by a single writer, which a one-file output needs anyway.
+    One task sorts and writes, as one ordered file needs: Spark doesn't promise the order
+    in which a single writer would take over partitions that were sorted before. The sort
+    spills to disk when the rows exceed the task's memory.
     """
-    ordered = df.orderBy(*order_by).select(_as_text(df.columns, style).alias("value"))
-    ordered.coalesce(1).write.mode(mode).text(path)
+    ordered = df.repartition(1).sortWithinPartitions(*order_by)
+    ordered.select(_as_text(df.columns, style).alias("value")).write.mode(mode).text(path)
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:

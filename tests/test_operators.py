@@ -99,6 +99,40 @@ def test_global_positions_over_many_partitions(spark):
     assert [r["v"] for r in sorted(rows, key=lambda r: r["pos"])] == sorted(values)
 
 
+def test_positions_with_other_columns_are_complete(spark):
+    n = 1_200_000
+    df = spark.range(n).select((F.col("id") * 7919 % 100_003).alias("v"), F.col("id").alias("other"))
+    got = R.with_global_position(df, [F.col("v").asc()], "pos").agg(
+        F.count("*"), F.countDistinct("pos"), F.min("pos"), F.max("pos"), F.countDistinct("other"))
+    assert tuple(got.first()) == (n, n, 1, n, n)
+
+
+def test_sorted_values_with_one_frequent_value(spark):
+    df = spark.range(300_000).select(F.when(F.col("id") % 10 < 8, 5).otherwise(F.col("id") % 11).alias("v"))
+    rows = R.sorted_values(df, "v").groupBy("v").agg(F.min("pos"), F.max("pos"), F.countDistinct("pos"))
+    start = 1
+    counts = dict(df.groupBy("v").count().collect())
+    for value, first, last, n in sorted(map(tuple, rows.collect())):
+        assert (first, last, n) == (start, start + counts[value] - 1, counts[value])
+        start += n
+    assert start == 300_001
+
+
+def test_split_with_one_frequent_line(spark):
+    df = spark.range(30_000).select(F.when(F.col("id") % 3 == 0, "same").otherwise(F.col("id").cast("string")).alias("line"))
+    for share in (0.3, 0.4):
+        sides = L.with_split_side(df.repartition(5), ["line"], share)
+        again = L.with_split_side(df.repartition(9), ["line"], share)
+        assert sides.exceptAll(again).isEmpty() and sides.count() == 30_000
+        assert abs(sides.where("side = 'test'").count() / 30_000 - share) <= 3 * math.sqrt(0.21 / 30_000)
+
+
+def test_cells_that_cancel_are_no_edge(spark):
+    cells = spark.createDataFrame([(0, 1, 0.1), (0, 1, 0.2), (0, 1, -0.3), (1, 0, 1e-9)],
+                                  "i bigint, j bigint, v double")
+    assert [tuple(r) for r in G.edges_from_cells(cells).collect()] == [(1, 0)]
+
+
 def test_positions_within_groups_with_a_hot_key(spark):
     rows = [(1, v) for v in range(300, 0, -1)] + [(2, 5), (2, 5), (3, 1)]
     df = spark.createDataFrame(rows, "k bigint, v bigint").repartition(5)

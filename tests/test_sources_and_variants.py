@@ -18,15 +18,12 @@ from tessera.streaming import files as SF
 
 
 def test_two_letter_pairs_and_common_friends(spark):
-    # five people A..E, each line lists one person's friends as two-letter tokens
-    lines = spark.createDataFrame(
-        [("AB AC AD",), ("BA BC BD BE",), ("CA CB CD CE",), ("DA DB DC DE",), ("EB EC ED",)],
-        "line string")
+    # made up: P, Q and R list a few people each as two-letter tokens, one of them twice
+    lines = spark.createDataFrame([("PX PY PZ PX",), ("QY QZ QW",), ("RW",)], "line string")
     edges = G.edges_from_pairs(lines)
-    assert edges.count() == 18
+    assert edges.count() == 7
     pairs = {(r["a"], r["b"]): list(r["common"]) for r in G.common_neighbours(edges).collect()}
-    assert pairs[("A", "E")] == ["B", "C", "D"]
-    assert ("A", "B") in pairs and len(pairs) == 10
+    assert pairs == {("P", "Q"): ["Y", "Z"], ("Q", "R"): ["W"]}
 
 
 def test_pairs_with_separator(spark):
@@ -52,9 +49,9 @@ def test_sql_over_named_frames(spark):
 
 def test_read_vectors_and_text_sinks(spark, tmp_path):
     path = tmp_path / "points.txt"
-    path.write_text("0.0 0.0 0.0\n0.1 0.1 0.1\n\n9.0 9.0 9.0\n")
+    path.write_text("1.5 -2 40\n\n0.25 7 3e2\n")
     vecs = files.read_vectors(spark, str(path)).collect()
-    assert [list(r["features"]) for r in vecs] == [[0.0] * 3, [0.1] * 3, [9.0] * 3]
+    assert [list(r["features"]) for r in vecs] == [[1.5, -2.0, 40.0], [0.25, 7.0, 300.0]]
     df = spark.createDataFrame([("b", 2), ("a", 1), ("c", 3)], "k string, n bigint")
     sinks.write_single(df, str(tmp_path / "one"), [F.col("n").desc()], "tuple")
     parts = [p for p in glob.glob(str(tmp_path / "one" / "part-*")) if os.path.getsize(p)]
