@@ -72,6 +72,13 @@ def union_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.union_all(first5, first10).orderBy(F.col("country").asc_nulls_first())
 
 
+def sort_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every survey row with its place in the order of country, then submission time."""
+    order = [F.col(c).asc_nulls_first() for c in ("country", "submitted_at", *SURVEY_COLUMNS)]
+    placed = R.with_global_position(_survey(spark, tables_dir), order, "pos")
+    return placed.select("pos", *SURVEY_COLUMNS).orderBy("pos")
+
+
 # ---- DuckDB statements of the same reports (tables registered as views by name) ----
 
 _ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in SURVEY_COLUMNS)
@@ -95,6 +102,11 @@ SELECT treatment, count(country)::BIGINT AS n FROM survey_responses GROUP BY tre
 
 NTH_ROW_SQL = f"SELECT {_ALL} FROM survey_responses ORDER BY {_ORDER} LIMIT 1 OFFSET 12"
 
+SORT_GLOBAL_SQL = f"""
+SELECT row_number() OVER (ORDER BY country ASC NULLS FIRST, submitted_at ASC NULLS FIRST, {_ORDER})
+         AS pos, {_ALL}
+FROM survey_responses ORDER BY pos"""
+
 UNION_ALL_SQL = f"""
 SELECT * FROM (
   (SELECT {_ALL} FROM survey_responses ORDER BY {_ORDER} LIMIT 5)

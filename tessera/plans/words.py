@@ -35,6 +35,15 @@ def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.inverted_index(tokens, "file_name").select("word", "file_name", "n")
 
 
+def posting_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each word's files in order, one entry per occurrence, in parts of 1,000 entries."""
+    tokens = X.tokenize(_lines(spark, tables_dir), "line", ["file_name"])
+    placed = R.positions_within_groups(tokens, "word", "file_name", "pos")
+    part = F.floor((F.col("pos") - 1) / 1000).cast("bigint")
+    return (placed.groupBy("word", part.alias("part"))
+            .agg(F.array_sort(F.collect_list("file_name")).alias("files")))
+
+
 def word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total and distinct token counts over all lines, in one row."""
     tokens = X.tokenize(_lines(spark, tables_dir), "line")
@@ -71,6 +80,12 @@ INVERTED_INDEX_SQL = f"""
 WITH {_TOKENS}
 SELECT word, file_name, count(*)::BIGINT AS n FROM tokens GROUP BY word, file_name"""
 
+POSTING_LISTS_SQL = f"""
+WITH {_TOKENS}, placed AS (
+  SELECT word, file_name, row_number() OVER (PARTITION BY word ORDER BY file_name) AS pos FROM tokens)
+SELECT word, ((pos - 1) // 1000)::BIGINT AS part, list(file_name ORDER BY pos) AS files
+FROM placed GROUP BY ALL"""
+
 WORD_TOTALS_SQL = f"""
 WITH {_TOKENS}
 SELECT count(*)::BIGINT AS n_tokens, count(DISTINCT word)::BIGINT AS n_distinct FROM tokens"""
