@@ -1,9 +1,9 @@
 """Lexicon sentiment: label text by substring matches against positive and negative terms.
 
 A term matches anywhere in the text, inside words too (``lovely`` holds ``love``), and
-positive wins over negative. Small lexicons are inlined into the plan as array literals
-after a bounded collect; a lexicon beyond that bound is matched with an equi-join of
-the text's substrings against the terms, which shuffles instead of broadcasting.
+positive wins over negative. The terms stand in the query plan as array literals, in batch
+and in streaming queries alike, so labelling needs no join and no shuffle. A lexicon is a
+list of words that people keep; it doesn't grow with the posts.
 """
 
 from __future__ import annotations
@@ -15,9 +15,6 @@ POSITIVE = "positive"
 NEGATIVE = "negative"
 NEUTRAL = "neutral"
 
-# Lexicons up to this many terms are inlined into the query plan.
-MAX_INLINE_TERMS = 5000
-
 
 def label_from_terms(text: Column, positive_terms: list[str],
                      negative_terms: list[str]) -> Column:
@@ -33,57 +30,15 @@ def label_from_terms(text: Column, positive_terms: list[str],
             .otherwise(F.lit(NEUTRAL)))
 
 
-def collect_bounded_terms(lexicon: DataFrame, max_terms: int = MAX_INLINE_TERMS
-                          ) -> tuple[list[str], list[str]] | None:
-    """The lexicon's positive and negative terms, or None when it exceeds ``max_terms``."""
+def collect_terms(lexicon: DataFrame) -> tuple[list[str], list[str]]:
+    """The lexicon's positive and negative terms; null and empty ones match nothing."""
     rows = (lexicon.where(F.col("term").isNotNull() & (F.col("term") != ""))
-            .select("term", "polarity").distinct().limit(max_terms + 1).collect())
-    if len(rows) > max_terms:
-        return None
-    positive = [r["term"] for r in rows if r["polarity"] == POSITIVE]
-    negative = [r["term"] for r in rows if r["polarity"] == NEGATIVE]
-    return positive, negative
+            .select("term", "polarity").distinct().collect())
+    return ([r["term"] for r in rows if r["polarity"] == POSITIVE],
+            [r["term"] for r in rows if r["polarity"] == NEGATIVE])
 
 
 def label_by_lexicon(df: DataFrame, text_col: str, lexicon: DataFrame,
-                     out_col: str = "label", max_inline_terms: int = MAX_INLINE_TERMS
-                     ) -> DataFrame:
+                     out_col: str = "label") -> DataFrame:
     """Add ``out_col`` with the lexicon label of ``text_col``; rows keep their identity."""
-    terms = collect_bounded_terms(lexicon, max_inline_terms)
-    if terms is not None:
-        positive, negative = terms
-        return df.withColumn(out_col, label_from_terms(F.col(text_col), positive, negative))
-    return _label_by_substring_join(df, text_col, lexicon, out_col)
-
-
-def _label_by_substring_join(df: DataFrame, text_col: str, lexicon: DataFrame,
-                             out_col: str) -> DataFrame:
-    """Large-lexicon path: join every substring of a term's length with the terms.
-
-    Each distinct text is cut into its substrings of the lengths that occur in the
-    lexicon, which are equi-joined with the terms; the best polarity per text is then
-    joined back. All steps shuffle by key, nothing is broadcast.
-    """
-    terms = (lexicon.where(F.col("term").isNotNull() & (F.col("term") != ""))
-             .select(F.col("term"),
-                     F.when(F.col("polarity") == POSITIVE, 2)
-                     .when(F.col("polarity") == NEGATIVE, 1).otherwise(0).alias("score"))
-             .groupBy("term").agg(F.max("score").alias("score")))
-    # Distinct term lengths: at most the longest term's length, so bounded and tiny.
-    lengths = sorted(r["n"] for r in
-                     terms.select(F.length("term").alias("n")).distinct().limit(10001).collect())
-    if len(lengths) > 10000:
-        raise ValueError("lexicon terms longer than 10000 characters are not supported")
-    texts = df.select(F.col(text_col).alias("_text")).distinct()
-    pieces = (texts.select("_text", F.explode(F.lit(lengths)).alias("n"))
-              .where(F.length("_text") >= F.col("n"))
-              .select("_text", "n",
-                      F.explode(F.sequence(F.lit(1), F.length("_text") - F.col("n") + 1))
-                      .alias("start"))
-              .select("_text", F.substring("_text", F.col("start"), F.col("n")).alias("term")))
-    best = (pieces.join(terms, "term").groupBy("_text").agg(F.max("score").alias("score")))
-    labelled = (df.join(best, F.col(text_col).eqNullSafe(best["_text"]), "left")
-                .withColumn(out_col, F.when(F.col("score") == 2, F.lit(POSITIVE))
-                            .when(F.col("score") == 1, F.lit(NEGATIVE))
-                            .otherwise(F.lit(NEUTRAL))))
-    return labelled.drop("_text", "score")
+    return df.withColumn(out_col, label_from_terms(F.col(text_col), *collect_terms(lexicon)))

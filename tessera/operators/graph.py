@@ -14,8 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import (bounded_broadcast, top_k, top_k_per_group,
-                                          with_global_position)
+from tessera.operators.relational import top_k, top_k_per_group, with_global_position
 from tessera.session import checkpoint_root
 
 
@@ -166,35 +165,24 @@ def adjacency(edges: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("dst")).alias("neighbours"))
 
 
-def hot_keys(df: DataFrame, key: str, threshold: int) -> DataFrame:
-    """Keys holding more than ``threshold`` rows, with their counts (partial-aggregated)."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > threshold)
-
-
-def common_neighbours(edges: DataFrame, salt_buckets: int = 32,
-                      hot_threshold: int = 10_000) -> DataFrame:
+def common_neighbours(edges: DataFrame, block_size: int = 2_000) -> DataFrame:
     """Shared out-neighbours of every pair ``a < b`` that has at least one.
 
-    The edges are self-joined on the shared neighbour ``c``. A neighbour listed by very
-    many people (more than ``hot_threshold``) would put its whole quadratic pair
-    output in one task, so such neighbours are split: the ``a`` side is spread over
-    ``salt_buckets`` buckets by hash and the ``b`` side is copied to every bucket; other
-    neighbours use a single bucket. The join then groups by pair.
+    The edges are self-joined on the shared neighbour ``c``. The people listing ``c`` are dealt
+    into blocks of about ``block_size``, as many as their count needs, and every two blocks meet
+    under a key of their own. So no key joins more than two blocks, however popular ``c`` is.
     """
     e = edges.select("src", "dst").distinct()
-    hot = hot_keys(e, "dst", hot_threshold).select("dst", F.lit(True).alias("_hot"))
-    marked = e.join(bounded_broadcast(hot), "dst", "left")
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-    left = marked.select(
-        F.col("src").alias("a"), F.col("dst").alias("c"),
-        F.when(is_hot, F.pmod(F.xxhash64("src"), F.lit(salt_buckets))).otherwise(F.lit(0))
-        .cast("int").alias("salt"))
-    right = marked.select(
-        F.col("src").alias("b"), F.col("dst").alias("c"),
-        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-                  .otherwise(F.array(F.lit(0)))).alias("salt"))
-    # Edges are distinct and each a sits in one bucket, so every (a, b, c) appears once.
-    triples = left.join(right, ["c", "salt"]).where(F.col("a") < F.col("b"))
+    blocks = e.groupBy("dst").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("bigint").alias("blocks"))
+    placed = e.join(blocks, "dst").withColumn("block", F.pmod(F.xxhash64("src"), F.col("blocks")))
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    left = placed.select(F.col("src").alias("a"), F.col("dst").alias("c"),
+                         F.col("block").alias("a_block"), every.alias("b_block"))
+    right = placed.select(F.col("src").alias("b"), F.col("dst").alias("c"),
+                          every.alias("a_block"), F.col("block").alias("b_block"))
+    # Edges are distinct and each person is in one block, so every (a, b, c) appears once.
+    triples = left.join(right, ["c", "a_block", "b_block"]).where(F.col("a") < F.col("b"))
     return triples.groupBy("a", "b").agg(F.array_sort(F.collect_list("c")).alias("common"))
 
 
@@ -204,6 +192,18 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def held_by(df: DataFrame, key: str) -> DataFrame:
+    """``df`` shuffled by ``key`` once and kept on the executors for the joins of a loop.
+
+    Spark knows how the kept rows are partitioned, so a join on ``key`` moves only its other
+    side. What a lost executor held is computed again. The caller unpersists the result.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = df.repartition(partitions, key).persist()
+    held.count()
+    return held
+
+
 def _union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
@@ -218,7 +218,7 @@ def bfs_levels(edges: DataFrame, start: int, max_depth: int | None = None) -> Da
     checkpointed levels, so no round rewrites earlier ones.
     """
     spark = edges.sparkSession
-    e = _cut(edges.select("src", "dst").distinct().repartition("src"))
+    e = held_by(edges.select("src", "dst").distinct(), "src")
     frontier = spark.createDataFrame([(start,)], "id bigint")
     levels = [frontier.select("id", F.lit(0).alias("level"))]
     level = 0
@@ -232,13 +232,14 @@ def bfs_levels(edges: DataFrame, start: int, max_depth: int | None = None) -> Da
             break
         levels.append(step.select("id", F.lit(level).alias("level")))
         frontier = step
+    e.unpersist()
     return _union_all(levels).select(F.col("id").cast("bigint"), F.col("level").cast("int"))
 
 
 def reachable(edges: DataFrame, seeds: Sequence[int]) -> DataFrame:
     """Every ``(seed, id)`` with a directed path of zero or more edges from seed to id."""
     spark = edges.sparkSession
-    e = _cut(edges.select("src", "dst").distinct().repartition("src"))
+    e = held_by(edges.select("src", "dst").distinct(), "src")
     frontier = spark.createDataFrame([(s, s) for s in dict.fromkeys(seeds)],
                                      "seed bigint, id bigint")
     parts = [frontier]
@@ -252,6 +253,7 @@ def reachable(edges: DataFrame, seeds: Sequence[int]) -> DataFrame:
             break
         parts.append(step)
         frontier = step
+    e.unpersist()
     return _union_all(parts).select("seed", "id")
 
 
@@ -274,7 +276,7 @@ def forest_preorder(nodes: DataFrame, parent: Column) -> DataFrame:
         "id", F.col("id").alias("root"), F.lit(0).alias("depth"), F.array("id").alias("path"))
     frontier = _cut(frontier)
     levels = [frontier]
-    children = linked.where(F.col("parent").isNotNull())
+    children = held_by(linked.where(F.col("parent").isNotNull()), "parent")
     depth = 0
     while True:
         depth += 1
@@ -287,9 +289,7 @@ def forest_preorder(nodes: DataFrame, parent: Column) -> DataFrame:
             break
         levels.append(nxt)
         frontier = nxt
-    allrows = levels[0]
-    for lv in levels[1:]:
-        allrows = allrows.unionByName(lv)
-    return with_global_position(allrows, [F.col("path").asc()], "seq").select(
+    children.unpersist()
+    return with_global_position(_union_all(levels), [F.col("path").asc()], "seq").select(
         F.col("id").cast("bigint"), F.col("root").cast("bigint"), F.col("depth").cast("int"),
         F.col("path").cast("array<bigint>"), F.col("seq").cast("bigint"))

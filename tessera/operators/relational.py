@@ -15,30 +15,11 @@ from tessera.session import checkpoint_root
 
 ColumnLike = str | Column
 
-# Rows per side below which a join side counts as small enough to broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    The check is a bounded count (it stops after ``max_rows + 1`` rows). A larger side
-    is returned as is, so the join falls back to a shuffle join (and adaptive execution
-    may still broadcast it if its measured size turns out small).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def derive(df: DataFrame, **exprs: Column) -> DataFrame:
-    """Add or replace columns computed per row."""
-    return df.withColumns(exprs)
-
-
 def project(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Select the mapping's columns in order, renamed ``old -> new``."""
     return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])

@@ -105,8 +105,7 @@ def join_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
     stations = _stations(spark, tables_dir).select("station_id", "name", "landmark",
                                                    "dockcount")
     trips = _trips(spark, tables_dir).select("trip_id", "start_terminal", "start_station")
-    joined = trips.join(R.bounded_broadcast(stations),
-                        trips["start_terminal"] == stations["station_id"])
+    joined = trips.join(stations, trips["start_terminal"] == stations["station_id"])
     return joined.select("trip_id", "start_terminal", "start_station", "name", "landmark",
                          "dockcount")
 

@@ -21,6 +21,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Spark deletes checkpoint files once nothing refers to their data.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

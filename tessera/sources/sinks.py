@@ -49,15 +49,14 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errori
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet",
-                      mode: str = "errorifexists", files_per_key: int = 8) -> None:
+                      mode: str = "errorifexists") -> None:
     """One output folder per value of ``by`` (``key=value/``).
 
-    Rows are shuffled by the partition keys plus a small hash bucket, so each folder is
-    written by at most ``files_per_key`` tasks: a key holding a large share of the rows
-    is still written in parallel, and no task writes into every folder.
+    Rows are shuffled by the partition keys, so no task writes into every folder. Adaptive
+    execution then divides a large key among as many tasks as its measured bytes need, and
+    joins small keys into one task.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_key))
-    clustered = df.repartition(*[F.col(c) for c in by], bucket)
+    clustered = df.hint("rebalance", *by)
     if fmt == "text":
         rest = [c for c in df.columns if c not in by]
         out = clustered.select(*by, _as_text(rest, "tsv").alias("value"))

@@ -9,12 +9,13 @@ checkpoint, so a restart after a stop counts and stores nothing twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions import text as T
-from tessera.functions.lexicon import collect_bounded_terms, label_from_terms
 from tessera.operators import posts as P
 
 POST_SCHEMA = ("post_id bigint, file_name string, line string, lang string, "
@@ -28,10 +29,9 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session already chose a provider."""
+    """Keep streaming state in RocksDB unless the session set a provider of its own."""
     key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+    if spark.sparkContext.getConf().get(key) is None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled",
                        "true")
@@ -44,50 +44,40 @@ def watch_posts(spark: SparkSession, folder: str, files_per_batch: int = 1) -> D
             .parquet(folder))
 
 
-def _snapshot_writer(output: str):
-    """``foreachBatch`` function storing the complete result as ``output/batch_id=N``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+def read_counts(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    """The current counts per first column of ``schema``: what all batches added, summed."""
+    added = spark.read.schema(schema).parquet(output)
+    key, *counts = added.columns[:len(schema.split(","))]
+    return added.groupBy(key).agg(*[F.sum(c).alias(c) for c in counts])
 
-    return write
 
+def _start(new_rows: DataFrame, count: Callable[[DataFrame], DataFrame], output: str,
+           checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
+    """Store the counts of each batch's new rows as ``output/batch_id=N``.
 
-def read_latest_snapshot(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    """The most recent complete result written by a snapshot query."""
-    snaps = spark.read.schema(f"{schema}, batch_id bigint").parquet(output)
-    latest = snaps.agg(F.max("batch_id").alias("batch_id"))
-    return snaps.join(F.broadcast(latest), "batch_id").drop("batch_id")
+    A batch that runs again after a stop replaces its own folder, so nothing counts twice.
+    """
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        count(batch).write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
 
-def _start(df: DataFrame, output: str, checkpoint: str, mode: str,
-           available_now: bool, interval: str) -> StreamingQuery:
-    writer = (df.writeStream.outputMode(mode).foreachBatch(_snapshot_writer(output))
+    writer = (new_rows.writeStream.outputMode("append").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=interval)
     return writer.start()
 
 
-def film_sentiment_stream(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Streaming per-film label counts over distinct (film, cleaned text) pairs."""
-    terms = collect_bounded_terms(lexicon)
-    if terms is None:
-        raise ValueError("lexicon too large to inline into a streaming query")
-    positive, negative = terms
-    films = P.with_cleaned(P.only_suffix(posts), "line", "cleaned").select("file_name",
-                                                                          "cleaned")
-    distinct = films.dropDuplicates(["file_name", "cleaned"])
-    labelled = distinct.select("file_name", label_from_terms(
-        T.strip_hashtags("cleaned"), positive, negative).alias("label"))
-    return P.sentiment_counts(labelled)
+def new_cleaned_posts(posts: DataFrame) -> DataFrame:
+    """Streaming (film, cleaned text) pairs, each passed on when it first arrives."""
+    films = P.with_cleaned(P.only_suffix(posts), "line", "cleaned")
+    return films.select("file_name", "cleaned").dropDuplicates(["file_name", "cleaned"])
 
 
-def hashtag_stream(posts: DataFrame) -> DataFrame:
-    """Streaming tag occurrence counts over distinct (film, raw line) pairs."""
-    films = P.only_suffix(posts).where(F.col("line").contains("#")).select("file_name", "line")
-    distinct = films.dropDuplicates(["file_name", "line"])
-    return P.hashtag_counts(P.cleaned_posts(distinct))
+def new_tagged_lines(posts: DataFrame) -> DataFrame:
+    """Streaming (film, raw line) pairs that may hold tags, each passed on when it first arrives."""
+    films = P.only_suffix(posts).where(F.col("line").contains("#"))
+    return films.select("file_name", "line").dropDuplicates(["file_name", "line"])
 
 
 def run_film_sentiment_counts(spark: SparkSession, folder: str, lexicon: DataFrame,
@@ -95,16 +85,18 @@ def run_film_sentiment_counts(spark: SparkSession, folder: str, lexicon: DataFra
                               available_now: bool = True, interval: str = "1 minute"
                               ) -> StreamingQuery:
     """Keep per-film sentiment counts current in ``output`` after every batch."""
-    counts = film_sentiment_stream(watch_posts(spark, folder, files_per_batch), lexicon)
-    return _start(counts, output, checkpoint, "complete", available_now, interval)
+    new = new_cleaned_posts(watch_posts(spark, folder, files_per_batch))
+    return _start(new, lambda rows: P.sentiment_counts(P.label_posts(rows, lexicon)), output,
+                  checkpoint, available_now, interval)
 
 
 def run_hashtag_counts(spark: SparkSession, folder: str, output: str, checkpoint: str,
                        files_per_batch: int = 1, available_now: bool = True,
                        interval: str = "1 minute") -> StreamingQuery:
     """Keep hashtag occurrence counts current in ``output`` after every batch."""
-    counts = hashtag_stream(watch_posts(spark, folder, files_per_batch))
-    return _start(counts, output, checkpoint, "complete", available_now, interval)
+    new = new_tagged_lines(watch_posts(spark, folder, files_per_batch))
+    return _start(new, lambda rows: P.hashtag_counts(P.cleaned_posts(rows)), output, checkpoint,
+                  available_now, interval)
 
 
 def film_sentiment_counts(spark: SparkSession, folder: str, lexicon: DataFrame, output: str,
@@ -112,7 +104,7 @@ def film_sentiment_counts(spark: SparkSession, folder: str, lexicon: DataFrame,
     """Drain ``folder`` through the sentiment stream and read the final counts."""
     run_film_sentiment_counts(spark, folder, lexicon, output, checkpoint,
                               files_per_batch).awaitTermination()
-    return read_latest_snapshot(
+    return read_counts(
         spark, output, "file_name string, positive bigint, negative bigint, neutral bigint, "
         "total bigint")
 
@@ -121,18 +113,19 @@ def hashtag_counts(spark: SparkSession, folder: str, output: str, checkpoint: st
                    files_per_batch: int = 1) -> DataFrame:
     """Drain ``folder`` through the hashtag stream and read the final counts."""
     run_hashtag_counts(spark, folder, output, checkpoint, files_per_batch).awaitTermination()
-    return read_latest_snapshot(spark, output, "tag string, n bigint")
+    return read_counts(spark, output, "tag string, n bigint")
 
 
 def run_ingest(spark: SparkSession, folder: str, stored: str, quarantine: str,
                checkpoint: str, files_per_batch: int = 1, available_now: bool = True,
-               interval: str = "1 minute") -> list[StreamingQuery]:
+               interval: str = "1 minute", writers_per_film: int = 8) -> list[StreamingQuery]:
     """Store valid posts once per (post_id, file_name), partitioned by file; quarantine the rest.
 
     Two queries share the source: invalid lines are appended to ``quarantine``; valid
     rows pass a de-duplication on the key (the merge) and are appended to ``stored``,
     partitioned by ``file_name``. The file sinks commit through their own logs, so a
-    replayed batch stores nothing twice.
+    replayed batch stores nothing twice. ``files_per_batch`` bounds a batch, and a film's share
+    of one is written by at most ``writers_per_film`` tasks, so batches leave few small files.
     """
     posts = watch_posts(spark, folder, files_per_batch)
     valid = T.is_post_literal("line")
@@ -148,7 +141,8 @@ def run_ingest(spark: SparkSession, folder: str, stored: str, quarantine: str,
         return writer.start()
 
     bad = posts.where(~valid)
-    good = posts.where(valid).dropDuplicates(["post_id", "file_name"])
+    good = posts.where(valid).dropDuplicates(["post_id", "file_name"]).repartition(
+        "file_name", F.pmod(F.xxhash64("post_id"), F.lit(writers_per_film)))
     return [start(bad, quarantine, "quarantine", []),
             start(good, stored, "stored", ["file_name"])]
 

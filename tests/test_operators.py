@@ -56,15 +56,14 @@ def test_bfs_start_without_edges(spark):
     assert [tuple(r) for r in G.bfs_levels(df, 1).collect()] == [(1, 0)]
 
 
-def test_common_neighbours_salted_hub_matches_plain(spark):
+def test_common_neighbours_of_any_popularity(spark):
     rng = random.Random(7)
     edges = {(a, 0) for a in range(1, 60)}  # neighbour 0 is listed by everyone
     edges |= {(rng.randrange(1, 60), rng.randrange(60, 80)) for _ in range(80)}
     df = spark.createDataFrame(sorted(edges), "src bigint, dst bigint")
-    salted = {(r["a"], r["b"]): tuple(r["common"])
-              for r in G.common_neighbours(df, salt_buckets=4, hot_threshold=10).collect()}
-    plain = {(r["a"], r["b"]): tuple(r["common"])
-             for r in G.common_neighbours(df, salt_buckets=4, hot_threshold=10**9).collect()}
+    found = [{(r["a"], r["b"]): tuple(r["common"])
+              for r in G.common_neighbours(df, block_size).collect()}
+             for block_size in (1, 7, 2_000)]
     by_c = collections.defaultdict(set)
     for s, d in edges:
         by_c[d].add(s)
@@ -74,7 +73,7 @@ def test_common_neighbours_salted_hub_matches_plain(spark):
             for b in srcs:
                 if a < b:
                     brute[(a, b)].add(c)
-    assert salted == plain == {k: tuple(sorted(v)) for k, v in brute.items()}
+    assert found == [{k: tuple(sorted(v)) for k, v in brute.items()}] * 3
 
 
 def test_edges_from_tokens_odd_tokens(spark):
@@ -168,15 +167,18 @@ def test_cleaning_rules_and_tags(spark):
     assert tags == ["#great", "#ok_then"]
 
 
-def test_lexicon_fallback_join_matches_inline(spark):
-    lexicon = spark.createDataFrame([("love", "positive"), ("bad", "negative"),
-                                     ("ok", "positive")], "term string, polarity string")
+def test_lexicon_labels_with_few_and_many_terms(spark):
+    terms = [("love", "positive"), ("bad", "negative"), ("ok", "positive"), ("", "positive"),
+             (None, "negative")]
     texts = spark.createDataFrame([("lovely but bad",), ("badass",), ("nothing",), ("",),
-                                   ("nothing",)], "t string")
-    inline = Lx.label_by_lexicon(texts, "t", lexicon).collect()
-    joined = Lx.label_by_lexicon(texts, "t", lexicon, max_inline_terms=0).collect()
-    assert sorted(map(tuple, inline)) == sorted(map(tuple, joined))
-    assert dict(map(tuple, inline))["badass"] == "negative"
+                                   ("nothing",), (None,)], "t string")
+    expected = [("", "neutral"), ("badass", "negative"), ("lovely but bad", "positive"),
+                ("nothing", "neutral"), ("nothing", "neutral")]
+    for more in (0, 12_000):
+        lexicon = spark.createDataFrame(
+            terms + [(f"zz{i}zz", "negative") for i in range(more)], "term string, polarity string")
+        labels = Lx.label_by_lexicon(texts.where("t IS NOT NULL"), "t", lexicon).collect()
+        assert sorted(map(tuple, labels)) == expected
 
 
 def test_verdict_rules(spark):
@@ -248,7 +250,7 @@ def test_friend_reports_on_odd_tables(spark):
     assert levels == bfs_brute(edges, friends.BFS_START)
 
 
-def test_matmul_shuffle_fallback_matches_broadcast(spark):
+def test_matmul_with_and_without_broadcast(spark):
     from tessera.operators.matrix import matmul
     rng = random.Random(5)
     m = [(rng.randrange(20), rng.randrange(6), float(rng.randrange(-3, 4))) for _ in range(80)]
@@ -256,7 +258,13 @@ def test_matmul_shuffle_fallback_matches_broadcast(spark):
     mdf = spark.createDataFrame(m, "i bigint, j bigint, v double")
     ndf = spark.createDataFrame(n, "i bigint, j bigint, v double")
     small = {(r["i"], r["k"]): r["v"] for r in matmul(mdf, ndf).collect()}
-    large = {(r["i"], r["k"]): r["v"] for r in matmul(mdf, ndf, broadcast_max_cells=1).collect()}
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        large = {(r["i"], r["k"]): r["v"] for r in matmul(mdf, ndf).collect()}
+    finally:
+        spark.conf.set(key, before)
     brute = collections.defaultdict(float)
     msum, nsum = collections.defaultdict(float), collections.defaultdict(float)
     for i, j, v in m:
@@ -270,11 +278,22 @@ def test_matmul_shuffle_fallback_matches_broadcast(spark):
     assert small == large == {key: v for key, v in brute.items() if v != 0}
 
 
-def test_bounded_broadcast_only_below_limit(spark):
-    df = spark.createDataFrame([(i,) for i in range(5)], "x int")
-    hinted = R.bounded_broadcast(df, 10)._jdf.queryExecution().logical().toString()
-    plain = R.bounded_broadcast(df, 2)._jdf.queryExecution().logical().toString()
-    assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
+def test_traversal_rounds_do_not_move_the_edges(spark):
+    edges = spark.range(200_000).selectExpr("id % 5000 AS src", "id AS dst")
+    held = G.held_by(edges, "src")
+    frontier = spark.range(1000).repartition(3)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        joined = frontier.join(held, frontier["id"] == held["src"])
+        assert joined.count() == 40_000
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+        held.unpersist()
+    outside = plan.split("InMemoryRelation")[0]
+    assert "hashpartitioning(src" not in outside and "hashpartitioning(id" in outside
 
 
 def test_load_model_of_any_kind(spark, tmp_path):

@@ -34,10 +34,10 @@ def test_counts_survive_restart_and_redelivery(spark, tmp_path):
                            (4, "K_a.txt", "b'meh #fun'", "en", t, late)])
     SP.run_film_sentiment_counts(spark, folder, lexicon, out, ckpt).awaitTermination()
     SP.run_hashtag_counts(spark, folder, out + "_tags", ckpt + "_tags").awaitTermination()
-    counts = SP.read_latest_snapshot(spark, out, "file_name string, positive bigint, "
-                                     "negative bigint, neutral bigint, total bigint").collect()
+    counts = SP.read_counts(spark, out, "file_name string, positive bigint, "
+                            "negative bigint, neutral bigint, total bigint").collect()
     assert [tuple(r) for r in counts] == [("K_a.txt", 1, 1, 1, 3)]
-    tags = SP.read_latest_snapshot(spark, out + "_tags", "tag string, n bigint").collect()
+    tags = SP.read_counts(spark, out + "_tags", "tag string, n bigint").collect()
     assert [tuple(r) for r in tags] == [("#fun", 3)]
 
 
