@@ -295,7 +295,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_
         return found
 
     found = (map_texts(rows, "text", find, "found array<struct<place:bigint, gram:bigint>>", ["row"])
-             .select("row", F.inline("found")).repartition("gram"))
+             .select("row", F.inline("found")))
     repeated = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     places = (found.join(repeated, "gram").groupBy("row")
               .agg(F.collect_set(F.col("place").cast("int")).alias("places")).checkpoint())
