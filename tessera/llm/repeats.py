@@ -296,7 +296,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_
 
     found = (map_texts(rows, "text", find, "found array<struct<place:bigint, gram:bigint>>", ["row"])
              .select("row", F.inline("found")))
-    repeated = found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    # Stored first, so that adaptive execution can divide a gram found very often in the join.
+    repeated = (found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+                .checkpoint())
     places = (found.join(repeated, "gram").groupBy("row")
               .agg(F.collect_set(F.col("place").cast("int")).alias("places")).checkpoint())
     n_places = F.sum(F.size("places"))
