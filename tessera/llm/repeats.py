@@ -311,7 +311,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_
                           (F.col("size") - F.col("back")).alias("end")))
         shared = compare_contexts(cuts.where("context is not null"), length).unionByName(copies)
         stretches = shared.groupBy("key1", "key2").agg(F.min("start").alias("start"),
-                                                       F.max("end").alias("end"))
+                                                       F.max("end").alias("end")).checkpoint()
         # One number for each span keeps the table small enough to send.
         span = (F.col("place") + F.col("start")) * (1 << 32) + F.col("place") + F.col("end")
         spans = (cuts.select("row", "place", "key1", "key2").join(stretches, ["key1", "key2"])
