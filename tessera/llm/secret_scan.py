@@ -4,20 +4,22 @@ Known forms (assignments to names such as ``password``, access keys, long hex ru
 by pattern. Any other long string of key characters is tested: its encoding is inferred, and
 it is reported when
 
-* its symbols lie so close to a uniform distribution over that encoding's alphabet that an
-  ordinary string of this length would hardly do so by chance (chi-squared), and
-* neither the runs test nor the serial correlation of neighbouring symbols speaks against
-  random order.
-
-A short string can't show much, and a text with many strings shows a few by luck. So the
-chi-squared p-values of one text's strings go through the Benjamini-Hochberg procedure with
-weights in proportion to length, which bounds the expected share of false reports.
+* it is much likelier as a draw from that encoding's alphabet than as an ordinary string, such
+  as a name or a path, and
+* neither its symbol counts (chi-squared), nor the runs test, nor the serial correlation of
+  neighbouring symbols speaks against a uniform draw.
+
+An ordinary string keeps to one class of characters for a while and prefers some letters. By
+Markov's inequality, one that follows this model is 1 / FALSE_LEVEL times likelier as a random
+draw with a chance of at most FALSE_LEVEL. That holds for each string alone, so the rest of the
+text has no say in its verdict.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,11 +50,30 @@ ENCODINGS = {
 }
 RANK = {name: {c: i for i, c in enumerate(letters)} for name, letters in ENCODINGS.items()}
 
-FALSE_SHARE = 0.01
-ORDER_LEVEL = 0.001
-# How far ordinary strings are from uniform: the chi-squared statistic's mean excess for each
-# character, per symbol of the alphabet (letters of prose over 64 symbols have about 3).
-EXCESS_PER_SYMBOL = 1 / 24
+FALSE_LEVEL = 0.01
+UNIFORM_LEVEL = 0.001
+# Ordinary strings, as counted in the names and paths of source code: how often (in thousandths)
+# a character of one class follows one of another, and each character's share of its class.
+CLASSES = {"upper": UPPER, "lower": LOWER, "digit": DIGITS, "mark": "/-_+"}
+FOLLOWING = {
+    "upper": (307, 608, 37, 48),
+    "lower": (96, 835, 15, 54),
+    "digit": (93, 94, 697, 115),
+    "mark": (234, 596, 156, 13),
+}
+LETTER_SHARES = (75, 15, 48, 41, 117, 22, 18, 17, 72, 2, 7, 41, 34, 65, 70, 41, 3, 75, 70, 84, 30, 11,
+                 8, 13, 18, 4)
+SHARES = {
+    "upper": LETTER_SHARES,
+    "lower": LETTER_SHARES,
+    "digit": (102, 166, 120, 101, 107, 80, 100, 69, 80, 72),
+    "mark": (343, 128, 515, 4),
+}
+CLASS_OF = {c: name for name, letters in CLASSES.items() for c in letters}
+LOG_SHARE = {c: math.log(share / 1000) for name, letters in CLASSES.items()
+             for c, share in zip(letters, SHARES[name])}
+LOG_FOLLOWING = {(a, b): math.log(share / 1000) for a, row in FOLLOWING.items()
+                 for b, share in zip(CLASSES, row)}
 
 FIELDS = "spans array<struct<kind:string, start:bigint, end:bigint>>"
 
@@ -72,18 +93,22 @@ def infer_encoding(string: str) -> str | None:
     return next((name for name, rank in RANK.items() if all(c in rank for c in body)), None)
 
 
-def ordinary_p(ranks: list[int], size: int) -> float:
-    """How likely an ordinary string has a chi-squared statistic as small as this one's.
+def random_evidence(body: str, size: int) -> float:
+    """How much likelier ``body`` is as a draw from ``size`` symbols than as ordinary (logarithm)."""
+    classes = [CLASS_OF[c] for c in body]
+    ordinary = sum(LOG_SHARE[c] for c in body) - math.log(len(CLASSES))
+    ordinary += sum(LOG_FOLLOWING[pair] for pair in zip(classes, classes[1:]))
+    return -len(body) * math.log(size) - ordinary
+
 
-    For ordinary strings it is taken as non-central chi-squared, by its normal approximation.
+def uniform_p(ranks: list[int], size: int) -> float:
+    """How likely a uniform draw has symbol counts as uneven as these (chi-squared).
+
+    Taken from the normal approximation with the statistic's exact mean and variance.
     """
     n = len(ranks)
-    counts: dict[int, int] = {}
-    for r in ranks:
-        counts[r] = counts.get(r, 0) + 1
-    statistic = size / n * sum(c * c for c in counts.values()) - n
-    excess = n * size * EXCESS_PER_SYMBOL
-    return below((statistic - (size - 1 + excess)) / math.sqrt(2 * (size - 1 + 2 * excess)))
+    statistic = size / n * sum(c * c for c in Counter(ranks).values()) - n
+    return below((size - 1 - statistic) / math.sqrt(2 * (size - 1) * (n - 1) / n))
 
 
 def order_p(ranks: list[int], size: int) -> float:
@@ -104,21 +129,21 @@ def order_p(ranks: list[int], size: int) -> float:
     return min(1.0, 4 * min(below(-abs(runs - mean) / spread), below(-abs(serial))))
 
 
+def looks_random(string: str) -> bool:
+    """Whether the string passes the battery for its encoding."""
+    name = infer_encoding(string)
+    if name is None:
+        return False
+    body, rank = string.rstrip("="), RANK[name]
+    if random_evidence(body, len(rank)) < -math.log(FALSE_LEVEL):
+        return False
+    ranks = [rank[c] for c in body]
+    return min(uniform_p(ranks, len(rank)), order_p(ranks, len(rank))) >= UNIFORM_LEVEL
+
+
 def random_spans(text: str) -> list[tuple[int, int]]:
-    """Spans of the strings that pass the battery under false-discovery control."""
-    tested = []
-    for m in CANDIDATE.finditer(text):
-        name = infer_encoding(m[0])
-        if name:
-            ranks = [RANK[name][c] for c in m[0].rstrip("=")]
-            tested.append((ordinary_p(ranks, len(RANK[name])), m.span(), ranks, len(RANK[name])))
-    if not tested:
-        return []
-    mean = sum(len(t[2]) for t in tested) / len(tested)
-    tested = sorted((p * mean / len(ranks), span, ranks, size) for p, span, ranks, size in tested)
-    passing = max((i for i, t in enumerate(tested, 1) if t[0] <= FALSE_SHARE * i / len(tested)),
-                  default=0)
-    return [span for _, span, ranks, size in tested[:passing] if order_p(ranks, size) >= ORDER_LEVEL]
+    """Spans of the strings that pass the battery."""
+    return [m.span() for m in CANDIDATE.finditer(text) if looks_random(m[0])]
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
