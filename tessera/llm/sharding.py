@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import quoted
+from tessera.session import checkpoint_root
 from tessera.sources.tables import read_table
 
 SHARD_BYTES = 16 << 20
 HASH_BITS = 63
-# Bits below the average shard's prefix at which sizes are summed, and the bits added when a
-# bucket is still too large there.
+# Bits below the average shard's prefix at which sizes are summed, and the bits first added
+# when a bucket is still too large there.
 SPARE_BITS = 6
 
 
@@ -48,24 +49,39 @@ def directory(rows: DataFrame, depth: int, limit: int) -> DataFrame:
             .select("_bucket", F.col("leaf.bits").alias("bits"), F.col("leaf.shard_bytes")))
 
 
+def divide_copies(rows: DataFrame, limit: int) -> DataFrame:
+    """Rows of buckets that no hash bit can split, with further bits ``_tail`` that do.
+
+    Such rows are copies of equal size. They are numbered where they lie, and each run of as many
+    numbers as fit the limit is a shard.
+    """
+    checkpoint_root(rows.sparkSession)
+    fitting = F.greatest(F.lit(1), F.floor(F.lit(limit) / F.greatest(F.lit(1), "n_bytes")))
+    numbered = (rows.sortWithinPartitions("_hash").withColumn("_row", F.monotonically_increasing_id())
+                .withColumn("_tail", F.lpad(F.bin(F.floor(F.col("_row") / fitting)), HASH_BITS, F.lit("0")))
+                .drop("_row", "shard_bytes").checkpoint())
+    sizes = numbered.groupBy("_hash", "_tail").agg(F.sum("n_bytes").alias("shard_bytes"))
+    return numbered.join(sizes, ["_hash", "_tail"])
+
+
 def shard_documents(docs: DataFrame, shard_bytes: int = SHARD_BYTES, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """``docs`` with each row's ``shard``, so that no shard's texts exceed ``shard_bytes``.
 
     New columns (in place of any of the same name): ``n_bytes`` of the text in UTF-8, 0 for
     null; ``shard``, the leading hash bits as text, empty for an undivided table; and
-    ``shard_bytes``, the shard's size. The hash covers id and text. A text above the limit has
-    a shard of its own, and rows that are equal in both stay together whatever their size. An
-    empty table gives an empty result.
+    ``shard_bytes``, the shard's size. The hash covers id and text, and
+    rows that are equal in both are divided by their number. A text above the limit has a shard
+    of its own. An empty table gives an empty result.
     """
-    new = {"n_bytes", "shard", "shard_bytes", "_hash", "_bucket", "bits"}
+    new = {"n_bytes", "shard", "shard_bytes", "_hash", "_bucket", "bits", "_row", "_tail"}
     kept = [c for c in docs.columns if c.lower() not in new]
     size = F.coalesce(F.octet_length(F.col(quoted(text_column))), F.lit(0)).cast("bigint")
     hashed = F.shiftrightunsigned(F.xxhash64(quoted(id_column), quoted(text_column)), 1)
     rows = docs.select(*map(quoted, kept), size.alias("n_bytes"), hashed.alias("_hash"))
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
     depth = math.ceil(math.log2(max(1.0, total / shard_bytes))) + SPARE_BITS
-    done, left = [], rows
+    done, left, step = [], rows, SPARE_BITS
     while True:
         depth = min(depth, HASH_BITS)
         leaves = directory(left, depth, shard_bytes).persist()
@@ -74,11 +90,17 @@ def shard_documents(docs: DataFrame, shard_bytes: int = SHARD_BYTES, id_column:
         if leaves.where(F.col("bits").isNull()).isEmpty():
             break
         left = placed.where(F.col("bits").isNull()).select(rows.columns)
-        depth += SPARE_BITS
+        # Each round nests the plan of the one before, so the steps grow to keep the rounds few.
+        depth, step = depth + step, 4 * step
+    done = [part.withColumn("_tail", F.lit("")) for part in done]
+    copies = (F.col("bits") == HASH_BITS) & (F.col("shard_bytes") > shard_bytes)
+    if not leaves.where(copies).isEmpty():
+        last = done.pop()
+        done += [last.where(~copies), divide_copies(last.where(copies), shard_bytes)]
     prefix = F.lpad(F.bin(leading_bits(F.col("_hash"), F.col("bits"))), F.col("bits"), F.lit("0"))
     return reduce(DataFrame.unionByName, done).select(
-        *map(quoted, kept), "n_bytes", F.when(F.col("bits") > 0, prefix).otherwise("").alias("shard"),
-        "shard_bytes")
+        *map(quoted, kept), "n_bytes",
+        F.when(F.col("bits") > 0, F.concat(prefix, "_tail")).otherwise("").alias("shard"), "shard_bytes")
 
 
 def shard_report(spark: SparkSession, tables_dir: str) -> DataFrame:
