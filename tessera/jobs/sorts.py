@@ -4,8 +4,9 @@
     python -m tessera.jobs.sorts total --input TRIPS --output OUT
 
 ``TRIPS`` is a Parquet table or a headered CSV (``.csv``). ``secondary`` writes the
-durations grouped by start terminal, sorted within each group; ``total`` writes every
-duration in ascending order as one file.
+durations grouped by start terminal, sorted within each group, as files that continue each
+other; a busy terminal may fill several. ``total`` writes every duration in ascending order as
+one file.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.jobs.common import out, parser, session, write_mode
 from tessera.sources.files import read_csv
-from tessera.sources.sinks import write_single
+from tessera.sources.sinks import write_sorted_values
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -29,12 +30,10 @@ def main(argv: list[str] | None = None) -> int:
     trips = trips.select(F.col("start_terminal").cast("bigint"),
                          F.col("duration_sec").cast("bigint"))
     if args.kind == "secondary":
-        grouped = (trips.repartition("start_terminal")
-                   .sortWithinPartitions("start_terminal", "duration_sec"))
+        grouped = trips.orderBy("start_terminal", "duration_sec")
         grouped.write.mode(write_mode(args)).csv(out(args, "by_terminal"))
     else:
-        write_single(trips.select("duration_sec"), out(args, "sorted"),
-                     [F.col("duration_sec").asc()], mode=write_mode(args))
+        write_sorted_values(trips, "duration_sec", out(args, "sorted"), mode=write_mode(args))
     return 0
 
 

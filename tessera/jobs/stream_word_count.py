@@ -21,7 +21,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session("stream-word-count", args.master)
     stream = SF.watch_text_files(spark, args.input, args.files_per_batch)
     query = SF.run_per_batch(stream, SF.batch_word_counts, args.output, args.checkpoint,
-                             args.once, args.interval, show_rows=10)
+                             args.once, args.interval, show_rows=10, fmt=args.format)
     query.awaitTermination()
     return 0
 

@@ -14,6 +14,8 @@ def stream_parser(description: str) -> argparse.ArgumentParser:
     p.add_argument("--files-per-batch", type=int, default=1)
     p.add_argument("--once", action="store_true",
                    help="process what is there, then stop (otherwise run on an interval)")
+    p.add_argument("--format", choices=["parquet", "text"], default="parquet",
+                   help="how per-batch results are written; text has tab-separated lines")
     p.add_argument("--interval", default="10 seconds")
     p.add_argument("--master", default=None)
     return p

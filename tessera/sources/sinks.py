@@ -43,6 +43,22 @@ def write_single(df: DataFrame, path: str, order_by: Sequence[Column], style: st
     ordered.select(_as_text(df.columns, style).alias("value")).write.mode(mode).text(path)
 
 
+def write_sorted_values(df: DataFrame, value: str, path: str, mode: str = "errorifexists",
+                        at_once: int = 65_536) -> None:
+    """Write all values of a column in ascending order as one text file, repeats kept.
+
+    Only distinct values and their counts reach the one task that writes; it repeats each value
+    as it goes, at most ``at_once`` copies in memory. Nulls come first, as empty lines.
+    """
+    counts = df.groupBy(F.col(value).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ordered = counts.repartition(1).sortWithinPartitions(F.col("value").asc_nulls_first())
+    last = F.floor((F.col("n") - 1) / at_once).cast("bigint")
+    parts = ordered.select("value", "n", F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("part"))
+    copies = F.least(F.lit(at_once), F.col("n") - F.col("part") * at_once).cast("int")
+    line = F.coalesce(F.col("value").cast("string"), F.lit(""))
+    parts.select(F.explode(F.array_repeat(line, copies)).alias("value")).write.mode(mode).text(path)
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
     """Write a table as CSV, with or without a header line."""
     df.write.mode(mode).option("header", header).csv(path)

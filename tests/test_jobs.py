@@ -212,6 +212,10 @@ def test_stream_jobs(spark, tmp_path):
     counts = spark.read.parquet(str(tmp_path / "wc")).collect()
     assert sorted((r["file_name"], r["word"], r["n"]) for r in counts) == [
         ("a.txt", "one", 1), ("a.txt", "two", 2), ("b.txt", "Two", 1), ("b.txt", "three", 1)]
+    stream_word_count.main(["--input", str(watched), "--output", str(tmp_path / "text"),
+                            "--checkpoint", str(tmp_path / "ck3"), "--once", "--format", "text"])
+    assert sorted(read_text_lines(str(tmp_path / "text"))) == [
+        "a.txt\tone\t1", "a.txt\ttwo\t2", "b.txt\tTwo\t1", "b.txt\tthree\t1"]
     write(str(watched / "c.txt"), "four\n")
     stream_word_count.main(["--input", str(watched), "--output", str(tmp_path / "wc"),
                             "--checkpoint", str(tmp_path / "ck1"), "--once"])

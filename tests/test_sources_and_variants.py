@@ -15,6 +15,7 @@ from tessera.operators import relational as R
 from tessera.operators import text as X
 from tessera.sources import files, sinks, tables
 from tessera.streaming import files as SF
+from tessera.streaming.intervals import socket_feed
 
 
 def test_two_letter_pairs_and_common_friends(spark):
@@ -79,8 +80,8 @@ def test_corpus_reader_keeps_file_names_and_suffix(spark, tmp_path):
 
 
 def test_socket_source_schema_without_connecting(spark):
-    stream = SF.socket_lines(spark, "localhost", 9)
-    assert stream.isStreaming and stream.columns == ["line"]
+    stream = socket_feed(spark, "localhost", 9)
+    assert stream.isStreaming and stream.columns == ["received_at", "line"]
 
 
 def test_text_batches_and_nth_row(spark, tmp_path):

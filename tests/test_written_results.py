@@ -6,6 +6,7 @@ All lines are made up for the tests.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions import text as T
 from tessera.jobs import socket_word_count
 from tessera.plans import survey
-from tessera.streaming import files as SF
+from tessera.streaming.intervals import read_interval_counts
 from tests.conftest import data_root
 
 CLEANED = [
@@ -49,17 +50,24 @@ def test_union_is_sorted_by_country(spark, folder):
     assert countries == sorted(countries)
 
 
-def test_socket_job_counts_words(spark, tmp_path, monkeypatch):
-    """A watched folder stands in for the server, so no connection is made."""
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "a.txt").write_text("a b a\n")
-    run = SF.run_per_batch
-    monkeypatch.setattr(SF, "socket_lines", lambda session, host, port: SF.watch_text_files(
-        session, str(tmp_path / "in")).select("line"))
-    monkeypatch.setattr(SF, "run_per_batch",
-                        lambda *args, **named: run(*args, **{**named, "available_now": True}))
-    out = str(tmp_path / "out")
-    socket_word_count.main(["--host", "server", "--port", "9", "--output", out,
-                            "--checkpoint", str(tmp_path / "ckpt")])
-    rows = SF.read_batches(spark, out, "file_name string, word string, n bigint").collect()
-    assert sorted(tuple(r) for r in rows) == [("server:9", "a", 2), ("server:9", "b", 1)]
+def test_socket_job_counts_words_by_five_seconds(spark, tmp_path):
+    """A folder of lines takes the server's place, so no connection is made."""
+    start = datetime(2019, 4, 1, 12, 0, 0)
+    feed = str(tmp_path / "feed")
+
+    def arrive(rows):
+        lines = [(start + timedelta(seconds=at), line) for at, line in rows]
+        spark.createDataFrame(lines, "received_at timestamp_ntz, line string").coalesce(1).write.mode(
+            "append").parquet(feed)
+
+    def run():
+        socket_word_count.main(["--feed", feed, "--once", "--output", str(tmp_path / "out"),
+                                "--checkpoint", str(tmp_path / "ckpt")])
+        counts = read_interval_counts(spark, str(tmp_path / "out")).collect()
+        return sorted(((r["batch_start"] - start).seconds, r["word"], r["n"]) for r in counts)
+
+    arrive([(0, "a b a"), (4.999, "a  b\r"), (5, "a\tb"), (5, ""), (12, " ")])
+    assert run() == [(0, "a", 3), (0, "b", 1), (0, "b\r", 1), (5, "a\tb", 1)]
+    arrive([(3600, "c"), (1, "a")])  # the second line comes an hour late
+    assert run() == [(0, "a", 4), (0, "b", 1), (0, "b\r", 1), (5, "a\tb", 1), (3600, "c", 1)]
+    assert run() == run()
