@@ -192,14 +192,14 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def held_by(df: DataFrame, key: str) -> DataFrame:
-    """``df`` shuffled by ``key`` once and kept on the executors for the joins of a loop.
+def held_by(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` shuffled by ``keys`` once and kept on the executors for the joins of a loop.
 
-    Spark knows how the kept rows are partitioned, so a join on ``key`` moves only its other
+    Spark knows how the kept rows are partitioned, so a join on all ``keys`` moves only its other
     side. What a lost executor held is computed again. The caller unpersists the result.
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    held = df.repartition(partitions, key).persist()
+    held = df.repartition(partitions, *keys).persist()
     held.count()
     return held
 

@@ -96,11 +96,34 @@ def top_tags_per_group(counts: DataFrame, group: str, k: int = 5) -> DataFrame:
 
 def label_posts(runs: DataFrame, lexicon: DataFrame) -> DataFrame:
     """One row per distinct (file_name, cleaned) with its tag-stripped text and label."""
-    distinct = runs.select("file_name", "cleaned").distinct()
-    stripped = distinct.withColumn("stripped", T.strip_hashtags("cleaned"))
+    return label_texts(runs.select("file_name", "cleaned").distinct(), lexicon)
+
+
+def label_texts(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Every row with its tag-stripped ``cleaned`` text and label."""
+    stripped = texts.withColumn("stripped", T.strip_hashtags("cleaned"))
     return label_by_lexicon(stripped, "stripped", lexicon, "label")
 
 
+def reception_timeline(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per film and week, newly posted texts by label, their sums so far and the verdict so far.
+
+    ``posts`` has ``file_name``, ``cleaned`` and ``created_at``. A film's text counts once, in
+    the week (from Monday) in which it first appeared; weeks without a new text have no row.
+    """
+    first = posts.groupBy("file_name", "cleaned").agg(F.min("created_at").alias("first_at"))
+    week = F.date_trunc("week", "first_at").cast("date")
+    weekly = sentiment_counts(label_texts(first, lexicon).withColumn("week", week),
+                              ("file_name", "week"))
+    # A film has one row a week by now, so its window is small.
+    so_far = Window.partitionBy("file_name").orderBy("week").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    kinds = ("positive", "negative", "neutral")
+    sums = weekly.select("file_name", "week", *kinds, *[
+        F.sum(kind).over(so_far).alias(f"{kind}_so_far") for kind in kinds])
+    return sums.withColumn("verdict", verdict(*[F.col(f"{kind}_so_far") for kind in kinds]))
+
+
 def sentiment_counts(labelled: DataFrame, keys: tuple[str, ...] = ("file_name",)) -> DataFrame:
     """Positive, negative and neutral counts and their total per ``keys``."""
     label = F.col("label")

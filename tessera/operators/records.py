@@ -1,10 +1,14 @@
-"""Delimited records: fields picked by position from raw lines, with validity rules."""
+"""Delimited and CSV records: fields picked by position from raw text, with validity rules."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.csv import csv_fields
+
 # A rating is numeric when it wholly matches this (``5``, ``4.``, ``-1``, ``.5``).
 NUMERIC_RATING = r"\A(-?[0-9]+(\.[0-9]*)?|-?\.[0-9]+)\z"
 
@@ -38,3 +42,16 @@ def valid_records(lines: DataFrame, sep: str = "\t", min_fields: int = 6,
 def numeric_or_null(col: Column, pattern: str = NUMERIC_RATING) -> Column:
     """The field as a double when it wholly matches ``pattern``, else null."""
     return F.when(col.rlike(pattern), col.cast("double"))
+
+
+def parse_csv_records(records: DataFrame, columns: Sequence[str],
+                      record: str = "record") -> DataFrame:
+    """CSV records as rows of string columns; malformed ones are dropped whole.
+
+    A record is malformed when its number of fields isn't that of ``columns``, also if it is
+    empty. Which records these are doesn't depend on the columns that a later query reads.
+    """
+    # A generated column is computed once for the filter and for all columns taken from it.
+    parsed = records.select(F.explode_outer(F.array(csv_fields(F.col(record)))).alias("fields"))
+    whole = parsed.where(F.size("fields") == len(columns))
+    return whole.select(*[F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(columns)])

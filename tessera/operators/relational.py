@@ -232,6 +232,45 @@ def running_totals(df: DataFrame, order: Sequence[Column], cols: Sequence[str],
     return out.drop("_part", *[f"_local_{c}" for c in cols], *[f"_offset_{c}" for c in cols])
 
 
+def running_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                   results: dict[str, str], combine: str = "sum") -> DataFrame:
+    """Add columns that run over each group in ``order``, up to and including the row.
+
+    ``results`` names the column that each new one is made of; ``combine`` is ``sum`` or ``max``
+    (nulls are passed over). A group's rows may span several tasks: rows are range-partitioned
+    by ``keys`` and then ``order``, values run inside each slice, and only a slice's first group
+    can have begun in an earlier one. What such groups carry in is at most one row per slice,
+    sent to all tasks.
+    """
+    function = {"sum": F.sum, "max": F.max}[combine]
+    checkpoint_root(df.sparkSession)
+    in_order = [*[F.col(k).asc_nulls_first() for k in keys], *order]
+    # Kept, since a second range partitioning could cut the groups elsewhere.
+    ranged = (df.repartitionByRange(*in_order).withColumn("_part", F.spark_partition_id())
+              .checkpoint())
+    inside = Window.partitionBy("_part", *keys).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = ranged.select("*", *[function(c).over(inside).alias(f"_local_{out}")
+                                 for out, c in results.items()])
+    slices = ranged.groupBy("_part", F.struct(*keys).alias("_group")).agg(
+        *[function(c).alias(f"_slice_{out}") for out, c in results.items()])
+    parts = Window.partitionBy("_group").orderBy("_part")
+    before = parts.rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.select(
+        F.col("_part").alias("_in"), "_group", F.row_number().over(parts).alias("_nth"),
+        *[function(f"_slice_{out}").over(before).alias(f"_carried_{out}") for out in results])
+    joined = local.join(F.broadcast(carried.where(F.col("_nth") > 1)), (
+        F.col("_part") == F.col("_in")) & F.struct(*keys).eqNullSafe(F.col("_group")), "left")
+
+    def merged(out: str) -> Column:
+        here, carried_in = F.col(f"_local_{out}"), F.col(f"_carried_{out}")
+        if combine == "max":
+            return F.greatest(here, carried_in)
+        return F.coalesce(here + carried_in, here, carried_in)
+
+    return joined.select(*df.columns, *[merged(out).alias(out) for out in results])
+
+
 def combine_single_rows(*rows: DataFrame) -> DataFrame:
     """Merge one-row DataFrames with distinct columns into a single row.
 

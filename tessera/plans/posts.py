@@ -97,6 +97,13 @@ def film_sentiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.film_report(P.sentiment_counts(_labelled(spark, tables_dir)))
 
 
+def film_reception_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per film and week: newly posted texts by label, their sums so far and the verdict so far."""
+    lines = P.only_suffix(_corpus(spark, tables_dir)).select("file_name", "line", "created_at")
+    cleaned = P.with_cleaned(lines, "line", "cleaned")
+    return P.reception_timeline(cleaned, read_table(spark, tables_dir, "lexicon"))
+
+
 def genre_popularity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per genre: pooled, truncated positive percentage, flagging the best genre."""
     return P.genre_popularity(film_sentiment_report(spark, tables_dir))
@@ -247,6 +254,27 @@ SELECT file_name, split_part(file_name, '_', 1) AS genre, {_TITLE} AS title,
        positive, negative, neutral, total, {_VERDICT} AS verdict
 FROM counts"""
 
+FILM_RECEPTION_TIMELINE_SQL = f"""
+WITH {_LABELS},
+first_seen AS (
+  SELECT file_name, {_duckdb_clean('line')} AS cleaned, min(created_at) AS first_at
+  FROM post_lines GROUP BY 1, 2),
+weekly AS (
+  SELECT file_name, date_trunc('week', first_at)::DATE AS week,
+    count(*) FILTER (WHERE label = 'positive')::BIGINT AS new_positive,
+    count(*) FILTER (WHERE label = 'negative')::BIGINT AS new_negative,
+    count(*) FILTER (WHERE label = 'neutral')::BIGINT AS new_neutral
+  FROM labels JOIN first_seen USING (file_name, cleaned) GROUP BY 1, 2),
+sums AS (
+  SELECT *, sum(new_positive) OVER w::BIGINT AS positive, sum(new_negative) OVER w::BIGINT AS negative,
+         sum(new_neutral) OVER w::BIGINT AS neutral
+  FROM weekly WINDOW w AS (PARTITION BY file_name ORDER BY week)),
+judged AS (SELECT *, {_VERDICT} AS verdict FROM sums)
+SELECT file_name, week, j.new_positive AS positive, j.new_negative AS negative,
+       j.new_neutral AS neutral, j.positive AS positive_so_far, j.negative AS negative_so_far,
+       j.neutral AS neutral_so_far, verdict
+FROM judged j"""
+
 GENRE_POPULARITY_REPORT_SQL = f"""
 WITH {_COUNTS},
 pooled AS (

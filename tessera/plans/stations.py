@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import plain_decimal_string
+from tessera.operators import bikes as B
 from tessera.operators import graph as G
 from tessera.operators import relational as R
 from tessera.sources.tables import read_table
@@ -112,9 +113,9 @@ def join_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def project_expr(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's dock count and its square."""
-    s = _stations(spark, tables_dir)
-    return R.derive(s, dockcount_sq=(F.col("dockcount") * F.col("dockcount")).cast("bigint")
-                    ).select("station_id", "dockcount", "dockcount_sq")
+    square = (F.col("dockcount") * F.col("dockcount")).cast("bigint")
+    return _stations(spark, tables_dir).select("station_id", "dockcount",
+                                               square.alias("dockcount_sq"))
 
 
 def project_concat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,6 +150,16 @@ def merge_sort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.sorted_values(trips, "duration_sec", "pos").select("pos", "duration_sec")
 
 
+def station_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes leaving and reaching each terminal per hour, with the change in stock so far."""
+    return B.station_balance(_trips(spark, tables_dir))
+
+
+def route_times_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per route, the median trip time and the time that nine in ten trips keep to."""
+    return B.route_times(_trips(spark, tables_dir), {"median_sec": 50, "p90_sec": 90})
+
+
 # ---- DuckDB statements of the same reports (tables registered as views by name) ----
 
 _ROUTES = """routes AS (
@@ -243,3 +254,23 @@ FROM trips"""
 
 MERGE_SORT_JOB_SQL = """
 SELECT row_number() OVER (ORDER BY duration_sec)::BIGINT AS pos, duration_sec FROM trips"""
+
+STATION_BALANCE_JOB_SQL = """
+WITH t AS (SELECT DISTINCT ON (trip_id) * FROM trips),
+ends AS (
+  SELECT start_terminal AS terminal, date_trunc('hour', start_date) AS hour, 1 AS d, 0 AS a FROM t
+  UNION ALL
+  SELECT end_terminal, date_trunc('hour', end_date), 0, 1 FROM t
+  WHERE end_terminal IS NOT NULL AND end_date IS NOT NULL),
+hours AS (
+  SELECT terminal, hour, sum(d)::BIGINT AS departures, sum(a)::BIGINT AS arrivals
+  FROM ends GROUP BY terminal, hour)
+SELECT terminal, hour::TIMESTAMP AS hour, departures, arrivals,
+       (sum(arrivals - departures) OVER (PARTITION BY terminal ORDER BY hour))::BIGINT AS stock_change
+FROM hours"""
+
+ROUTE_TIMES_REPORT_SQL = """
+SELECT start_terminal, end_terminal, count(*)::BIGINT AS n,
+       quantile_disc(duration_sec, 0.5) AS median_sec, quantile_disc(duration_sec, 0.9) AS p90_sec
+FROM (SELECT DISTINCT ON (trip_id) * FROM trips) WHERE end_terminal IS NOT NULL
+GROUP BY start_terminal, end_terminal"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import relational as R
+from tessera.operators.records import parse_csv_records
 from tessera.sources.tables import read_table
 
 SURVEY_COLUMNS = ("submitted_at", "age", "gender", "country", "state", "self_employed",
@@ -79,6 +80,12 @@ def sort_global(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.select("pos", *SURVEY_COLUMNS).orderBy("pos")
 
 
+def scan_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The survey as read from raw CSV records, every column a string."""
+    records = read_table(spark, tables_dir, "survey_csv").where(F.col("record_no") > 0)
+    return parse_csv_records(records, SURVEY_COLUMNS)
+
+
 # ---- DuckDB statements of the same reports (tables registered as views by name) ----
 
 _ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in SURVEY_COLUMNS)
@@ -113,3 +120,16 @@ SELECT * FROM (
   UNION ALL
   (SELECT {_ALL} FROM survey_responses ORDER BY {_ORDER} LIMIT 10))
 ORDER BY country ASC NULLS FIRST"""
+
+
+def csv_fields_sql(record: str) -> str:
+    """A DuckDB expression for the fields of a CSV record, quoted values unquoted."""
+    fields = f"""regexp_extract_all(',' || {record}, ',("(?:[^"]|"")*"|[^",]*)', 1)"""
+    return f"""list_transform({fields}, lambda v: CASE
+      WHEN starts_with(v, '"') THEN replace(v[2:-2], '""', '"') WHEN v <> '' THEN v END)"""
+
+
+SCAN_CSV_SQL = f"""
+SELECT {", ".join(f"f[{i}] AS {c}" for i, c in enumerate(SURVEY_COLUMNS, 1))}
+FROM (SELECT {csv_fields_sql('record')} AS f FROM survey_csv WHERE record_no > 0)
+WHERE len(f) = {len(SURVEY_COLUMNS)}"""

@@ -8,6 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.csv import csv_records
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row ``(line)`` per line of a file or of every file in a folder."""
@@ -42,6 +44,17 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = Non
     return reader.csv(path)
 
 
+def read_csv_records(spark: SparkSession, folder: str, suffix: str = ".csv") -> DataFrame:
+    """The records of raw CSV files as ``(file_name, record_no, record)``, headers being number 0.
+
+    Quoted values may hold line feeds, so a file is cut by one task and must fit its memory.
+    """
+    files = spark.read.option("pathGlobFilter", f"*{suffix}").text(folder, wholetext=True)
+    return files.select(F.col("_metadata.file_name").alias("file_name"),
+                        F.posexplode(csv_records(F.col("value"))).alias("record_no", "record")
+                        ).withColumn("record_no", F.col("record_no").cast("bigint"))
+
+
 def read_numeric_csv(spark: SparkSession, path: str, columns: Sequence[str],
                      sep: str = ",") -> DataFrame:
     """A headerless numeric CSV with the given column names, as doubles."""

@@ -18,6 +18,8 @@ CASES = [
     ("genre_hashtag_trends", posts.genre_hashtag_trends, posts.GENRE_HASHTAG_TRENDS_SQL),
     ("sentiment_label", posts.sentiment_label, posts.SENTIMENT_LABEL_SQL),
     ("film_sentiment_report", posts.film_sentiment_report, posts.FILM_SENTIMENT_REPORT_SQL),
+    ("film_reception_timeline", posts.film_reception_timeline,
+     posts.FILM_RECEPTION_TIMELINE_SQL),
     ("genre_popularity_report", posts.genre_popularity_report,
      posts.GENRE_POPULARITY_REPORT_SQL),
     ("hashtag_sentiment", posts.hashtag_sentiment, posts.HASHTAG_SENTIMENT_SQL),
@@ -40,3 +42,12 @@ def test_distinct_tag_estimate_within_five_percent(spark, sf001):
     _, rows = duckdb_rows(sf001, f"SELECT count(*) FROM ({posts.HASHTAG_COUNTS_SQL})")
     exact = rows[0][0]
     assert abs(est - exact) <= 0.05 * exact
+
+
+def test_timeline_ends_with_the_film_report(spark, sf001):
+    weeks = posts.film_reception_timeline(spark, sf001).collect()
+    last = {r["file_name"]: r for r in sorted(weeks, key=lambda r: r["week"])}
+    films = posts.film_sentiment_report(spark, sf001).collect()
+    assert {(f["file_name"], f["positive"], f["negative"], f["neutral"], f["verdict"]) for f in films} == {
+        (name, r["positive_so_far"], r["negative_so_far"], r["neutral_so_far"], r["verdict"])
+        for name, r in last.items()}
