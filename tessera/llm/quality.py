@@ -1,9 +1,10 @@
 """A text quality classifier: a linear support vector machine over naive Bayes features.
 
 Each text is the set of its byte n-grams (1 to 4 bytes), hashed into a fixed number of
-features, and of the n-grams (2 to 12 words) that repeat one word. A feature's value is its log-count ratio between the two classes, and a linear
-model with hinge loss is fitted to these values by dual coordinate descent. Margins become
-probabilities by a logistic curve fitted to labelled texts that the model was not fitted on.
+features, and of the n-grams (2 to 12 words) that repeat one word. A feature's value is its
+log-count ratio between the two classes, and a linear model with hinge loss is fitted to these
+values by dual coordinate descent. Margins become probabilities by a logistic curve fitted to
+labelled texts that the model was not fitted on.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ def features(text: bytes) -> np.ndarray:
     for n in range(min(LONGEST_GRAM, len(data))):
         total = total[:len(data) - n] + data[n:] * FACTORS[n]
         present[(total * FACTORS[0]) >> np.uint64(64 - FEATURE_BITS)] = True
+    # These numbers stand for repeated words; the few n-grams that hash to them are left out.
+    present[:LONGEST_REPEAT + 1] = False
     words = word_hashes(text)
     pairs = run = words[1:] == words[:-1]
     for n in range(2, LONGEST_REPEAT + 1):
@@ -113,20 +116,27 @@ def fit_logistic(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]
     return max(slope, 0.0), offset
 
 
-def fit_quality(labelled: DataFrame, text_column: str = "text", label_column: str = "label",
-                id_column: str = "doc_id", max_texts: int = MAX_TRAINING_TEXTS) -> QualityModel:
-    """Fit on labelled texts (labels 0 and 1; rows with a null label are left out).
+def fit_quality(docs: DataFrame, labels: DataFrame, text_column: str = "text",
+                label_column: str = "quality", id_column: str = "doc_id",
+                max_texts: int = MAX_TRAINING_TEXTS) -> QualityModel:
+    """Fit on the texts of ``docs`` that ``labels`` marks 0 or 1 (other labels are left out).
 
-    At most ``max_texts`` rows are used, those with the smallest hash of the id, so the model
-    is the same however the rows are laid out. Every fifth of them only fits the probability
-    curve. Without labelled rows of both classes all scores are the share of label 1, or 0.5.
+    At most ``max_texts`` ids are used, those with the smallest hash, so the model is the same
+    however the rows are laid out. They are chosen before any text is read. An id that ``docs``
+    repeats counts once. Every fifth text only fits the probability curve. Without labelled rows
+    of both classes all scores are the share of label 1, or 0.5.
     """
-    rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
-                           F.col(label_column).cast("int").alias("label"))
-    picked = (rows.where(F.col("label").isin(0, 1))
-              .orderBy(F.xxhash64("id"), "id", F.xxhash64("text"), "label").limit(max_texts))
-    found = map_texts(picked, "text", lambda: lambda t: (features(t).tobytes(),),
+    known = labels.select(F.col(quoted(id_column)).alias("id"),
+                          F.col(quoted(label_column)).cast("int").alias("label"))
+    present = docs.select(F.col(quoted(id_column)).alias("id"))
+    picked = (known.where(F.col("label").isin(0, 1)).join(present, "id", "left_semi")
+              .orderBy(F.xxhash64("id"), "id", "label").limit(max_texts))
+    texts = docs.select(F.col(quoted(id_column)).alias("id"), F.col(quoted(text_column)).alias("text"))
+    # Few rows by now, which may lie together.
+    chosen = texts.join(F.broadcast(picked), "id").repartition("id")
+    found = map_texts(chosen, "text", lambda: lambda t: (features(t).tobytes(),),
                       "found binary", ["id", "label"])
+    found = found.groupBy("id", "label").agg(F.min("found").alias("found"))
     table = sorted((int(r["label"]), bytes(r["found"])) for r in found.select("label", "found")
                    .toLocalIterator())
     labels = np.array([t[0] for t in table], int)
@@ -151,10 +161,11 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
     Null texts count as empty, and an empty text has the score of a text without features.
     Repeated rows each get their score; an empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain values, since executors may not have this package.
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.slope, model.offset))
 
     def build() -> Callable[[bytes], tuple]:
-        own = shared.value
+        own = QualityModel(*shared.value)
         return lambda text: (own.score(text),)
 
     return map_texts(docs, text_column, build, f"{score_column} double", keep)
@@ -173,16 +184,15 @@ def held_out(id_column: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 5 == 0, F.lit(False))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Id, text and quality label of the labelled documents outside the held-out fifth."""
-    known = labels.where(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    return docs.select("doc_id", "text").join(known, "doc_id")
+def training_labels(labels: DataFrame) -> DataFrame:
+    """The labels outside the held-out fifth."""
+    return labels.where(~held_out())
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score and decision for every document, the model fitted outside the held-out fifth."""
     docs = read_table(spark, tables_dir, "documents")
-    model = fit_quality(training_rows(docs, read_table(spark, tables_dir, "labels")))
+    model = fit_quality(docs, training_labels(read_table(spark, tables_dir, "labels")))
     return score_quality(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -24,14 +24,25 @@ def test_quality_on_held_out_documents(spark):
 def test_quality_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 5), (2, "", 6), (3, "text " * 50_000, 7), (None, "a", 8)],
                                  "doc_id bigint, text string, score int")
-    unlabelled = docs.selectExpr("doc_id", "text", "cast(null as int) as label")
-    model = fit_quality(unlabelled)
+    unlabelled = docs.selectExpr("doc_id", "cast(null as int) as quality")
+    model = fit_quality(docs, unlabelled)
     assert {r.score for r in score_quality(docs, model).collect()} == {0.5}
     kept = reject_low_quality(docs, model)
     assert kept.columns == docs.columns and kept.count() == 4
     assert score_quality(docs.limit(0), model).count() == 0
 
 
+def test_training_texts_are_chosen_before_they_are_read(spark):
+    # made up: an id that is repeated, one without a text and one that only the labels know
+    docs = spark.createDataFrame([(1, "good words"), (1, "good words"), (2, "bad bad"), (3, None)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0), (4, 1)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in score_quality(docs, fit_quality(docs, labels)).collect()}
+    assert scores[1] >= scores[2]
+    first = fit_quality(docs, labels, max_texts=1)
+    assert len({r.score for r in score_quality(docs, first).collect()}) == 1
+
+
 @pytest.mark.parametrize("text", ["", "<|turn|>", "<\\|end|> <\\\\| <<|", "</s>[INST] ok [/INST]", "<\\"])
 def test_escaping_is_reversible(text):
     assert unescape(escape(text)) == text
