@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.decontamination import drop_leaks
 from tessera.llm.packing import default_tokenizer_path, pack_documents
-from tessera.llm.quality import fit_quality, reject_low_quality, training_rows
+from tessera.llm.quality import fit_quality, reject_low_quality, training_labels
 from tessera.llm.secret_scan import redact_secrets
 from tessera.llm.shingle_join import drop_near_duplicates
 from tessera.session import scratch_path
@@ -24,7 +24,7 @@ DUPLICATE_WORDS, DUPLICATE_PERCENT = 5, 80
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a classifier fitted on the labelled ones doesn't reject."""
-    model = fit_quality(training_rows(docs, read_table(spark, tables_dir, "labels")))
+    model = fit_quality(docs, training_labels(read_table(spark, tables_dir, "labels")))
     return reject_low_quality(docs, model)
 
 
