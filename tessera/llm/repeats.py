@@ -32,9 +32,12 @@ LENGTH = 400
 GRAM = 32
 SHALLOW_DEPTH = 8
 BLOCK_CONTEXTS = 8_192
-# Tables of places with at most so many rows (of about 16 bytes) are sent to all tasks.
-MAX_SENT_PLACES = 8_000_000
+# Tables of at most about so many bytes are sent to all tasks, larger ones are shuffled.
+MAX_SENT_BYTES = 256 << 20
+ROW_BYTES = 64
 PLACE_BITS = 23
+# Two hashes name a row; one would name two rows alike in tables of billions.
+ROW = ["row", "row2"]
 GRAM_KEYS = keys(256, 21)
 GRAM_FACTORS = keys(8, 22) | np.uint64(1)
 
@@ -203,8 +206,8 @@ def shared_windows(before: list[bytes], after: list[bytes], length: int) -> Iter
 
 
 def cut_contexts(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
-    """One row per place: row, place, key1, key2, gram, back, size and, once a task, the context."""
-    fields = ("row bigint, place bigint, key1 bigint, key2 bigint, gram bigint, back bigint, "
+    """One row per place: row, row2, place, key1, key2, gram, back, size and, once a task, the context."""
+    fields = ("row bigint, row2 bigint, place bigint, key1 bigint, key2 bigint, gram bigint, back bigint, "
               "size bigint, context binary")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,22 +216,22 @@ def cut_contexts(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
         sent: set[bytes] = set()
         names = [f.split()[0] for f in fields.split(", ")]
         for batch in batches:
-            for row, text, found in zip(*[c.to_pylist() for c in batch.columns]):
+            for row, row2, text, found in zip(*[c.to_pylist() for c in batch.columns]):
                 made = []
                 for place in sorted(set(found)):
                     start = max(0, place - (length - GRAM))
                     context = text[start:place + length]
                     key = xxhash.xxh3_128_digest(context, place - start)
                     gram = xxhash.xxh3_64_intdigest(text[place:place + GRAM]) - (1 << 63)
-                    made.append((row, place, int.from_bytes(key[:8], "little", signed=True),
+                    made.append((row, row2, place, int.from_bytes(key[:8], "little", signed=True),
                                  int.from_bytes(key[8:], "little", signed=True), gram, place - start,
                                  len(context), None if key in sent else context))
                     sent.add(key)
-                kinds = [*[pa.int64()] * 7, pa.binary()]
+                kinds = [*[pa.int64()] * 8, pa.binary()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, kind) for c, kind in zip(zip(*made), kinds)], names)
 
-    texts = docs.join(places, "row").select("row", "text", "places")
+    texts = docs.join(places, ROW).select(*ROW, "text", "places")
     return texts.mapInArrow(run, fields)
 
 
@@ -252,7 +255,7 @@ def compare_contexts(contexts: DataFrame, length: int) -> DataFrame:
     parts = several.select("gram", F.ceil(F.col("n") / BLOCK_CONTEXTS).cast("int").alias("parts"))
     count = F.coalesce("parts", F.lit(1))
     own = F.pmod(F.col("key1"), count).cast("int")
-    blocks = (contexts.join(sent_if_small(parts, MAX_SENT_PLACES), "gram", "left")
+    blocks = (contexts.join(sent_if_small(parts, MAX_SENT_BYTES // ROW_BYTES), "gram", "left")
               .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
               .select("gram", F.least("own", "other").alias("left"),
                       F.greatest("own", "other").alias("right"), "key1", "key2", "back", "context"))
@@ -272,6 +275,12 @@ def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
+def sent_if_light(df: DataFrame, numbers: str) -> DataFrame:
+    """``df``, marked for sending to all tasks if it is small enough with its lists of numbers."""
+    size = df.agg(F.sum(ROW_BYTES + 8 * F.size(numbers).cast("bigint"))).first()[0] or 0
+    return F.broadcast(df) if size <= MAX_SENT_BYTES else df
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
     """Each text without the bytes of strings of ``length`` bytes that also start elsewhere.
@@ -285,7 +294,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_
     spark = docs.sparkSession
     text = F.coalesce(F.col(quoted(text_column)).cast("binary"), F.lit(b""))
     rows = docs.select(F.col(quoted(id_column)).alias("id"), text.alias("text"))
-    rows = rows.withColumn("row", F.xxhash64("id", "text"))
+    rows = rows.select("*", F.xxhash64("id", "text").alias("row"), F.xxhash64("text", "id").alias("row2"))
 
     def find() -> Callable[[bytes], tuple]:
         def found(one: bytes) -> tuple:
@@ -294,16 +303,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_
                                                              grams.view(np.int64).tolist())],)
         return found
 
-    found = (map_texts(rows, "text", find, "found array<struct<place:bigint, gram:bigint>>", ["row"])
-             .select("row", F.inline("found")))
+    found = (map_texts(rows, "text", find, "found array<struct<place:bigint, gram:bigint>>", ROW)
+             .select(*ROW, F.inline("found")))
     # Stored first, so that adaptive execution can divide a gram found very often in the join.
     repeated = (found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
                 .checkpoint())
-    places = (found.join(repeated, "gram").groupBy("row")
+    places = (found.join(repeated, "gram").groupBy(*ROW)
               .agg(F.collect_set(F.col("place").cast("int")).alias("places")).checkpoint())
-    n_places = F.sum(F.size("places"))
-    small = (places.agg(n_places).first()[0] or 0) <= MAX_SENT_PLACES
-    cut = cut_contexts(rows, F.broadcast(places) if small else places, length)
+    cut = cut_contexts(rows, sent_if_light(places, "places"), length)
     with scratch_table(spark, cut, "contexts") as cuts:
         copies = (cuts.groupBy("key1", "key2", "back", "size").agg(F.count("*").alias("n"))
                   .where(f"n > 1 and size >= {length}")
@@ -314,10 +321,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_
                                                        F.max("end").alias("end")).checkpoint()
         # One number for each span keeps the table small enough to send.
         span = (F.col("place") + F.col("start")) * (1 << 32) + F.col("place") + F.col("end")
-        spans = (cuts.select("row", "place", "key1", "key2").join(stretches, ["key1", "key2"])
-                 .groupBy("row").agg(F.collect_set(span).alias("spans")).checkpoint())
-    small = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= MAX_SENT_PLACES
-    joined = rows.join(F.broadcast(spans) if small else spans, "row", "left").select("id", "text", "spans")
+        spans = (cuts.select(*ROW, "place", "key1", "key2").join(stretches, ["key1", "key2"])
+                 .groupBy(*ROW).agg(F.collect_set(span).alias("spans")).checkpoint())
+    joined = rows.join(sent_if_light(spans, "spans"), ROW, "left").select("id", "text", "spans")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,7 +3,8 @@
 Each half of the unit vectors has a codebook of its own, and a vector lies in the cell of a
 grid that its two nearest codewords name. From any vector the cells are visited in order of
 distance by the multi-sequence traversal: a heap joins the two sorted lists of codewords. How
-many cells a vector visits follows from a target recall, measured on the codebooks' sample.
+many cells a vector visits follows from a target recall, measured on the codebooks' sample with
+its own neighbours and with partners that differ from it as the sampled vectors do.
 All pairs that meet in a cell are verified by their cosine in double precision.
 
 Of two vectors in different cells only the one in the lower cell visits the other's, so every
@@ -15,6 +16,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ TARGET_RECALL = 0.98
 SAMPLE_VECTORS = 10_000
 TEST_VECTORS = 1_000
 BLOCK_VECTORS = 2_048
+# In large tables a cell holds about so many vectors, as far as the sample can tell cells apart.
+CELL_VECTORS, SAMPLE_PER_CODEWORD = 1_000, 20
 
 
 def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -81,25 +85,48 @@ class MultiIndex:
             squared_distances(x[:, :half], self.first), squared_distances(x[:, half:], self.second))]
 
 
+def visits_needed(index: MultiIndex, x: np.ndarray, partners: np.ndarray) -> np.ndarray:
+    """How many cells each of ``x`` visits until it comes to its partner's."""
+    half = index.first.shape[1]
+    firsts, seconds = squared_distances(x[:, :half], index.first), squared_distances(x[:, half:], index.second)
+    ranks = []
+    for a, b, (own,) in zip(firsts, seconds, index.cells(partners, 1)):
+        i, j = divmod(own, len(b))
+        # Cells whose sum of distances is smaller come first.
+        ranks.append(np.searchsorted(np.sort(b), a[i] + b[j] - a + 1e-12).sum())
+    return np.array(ranks)
+
+
+def made_up_partners(x: np.ndarray, noise: np.ndarray, least_cosine: float) -> np.ndarray:
+    """Unit vectors off ``x`` in the direction of ``noise``, cosines spread from the least to 1."""
+    side = noise - (noise * x).sum(1)[:, None] * x
+    side /= np.maximum(np.linalg.norm(side, axis=1), 1e-12)[:, None]
+    cosines = np.linspace(least_cosine, 1, len(x))[:, None]
+    return cosines * x + np.sqrt(1 - cosines ** 2) * side
+
+
 def fit_index(sample: np.ndarray, codewords: int, least_cosine: float,
               target_recall: float) -> MultiIndex:
     """Codebooks of the sample's halves, and the visits that reach the target recall.
 
-    For the test, sampled vectors get made-up partners whose cosines are spread evenly from
-    ``least_cosine`` to 1; the recall is the share of partners whose cell is visited.
+    Each of three kinds of pairs must reach it: sampled vectors that link with each other, made-up
+    partners with noise in all directions, and such with noise in the directions in which the
+    sample itself varies, where cells lie closer together.
     """
     half = sample.shape[1] // 2
     index = MultiIndex(codebook(sample[:, :half], codewords), codebook(sample[:, half:], codewords), 1)
     rng = np.random.default_rng(1)
     x = sample[:TEST_VECTORS]
-    side = rng.normal(size=x.shape)
-    side -= (side * x).sum(1)[:, None] * x
-    side /= np.maximum(np.linalg.norm(side, axis=1), 1e-12)[:, None]
-    cosines = np.linspace(least_cosine, 1, len(x))[:, None]
-    partners = index.cells(cosines * x + np.sqrt(1 - cosines ** 2) * side, 1)
-    everything = len(index.first) * len(index.second)
-    ranks = sorted(cells.index(own) for cells, (own,) in zip(index.cells(x, everything), partners))
-    return MultiIndex(index.first, index.second, ranks[int(np.ceil(target_recall * len(x))) - 1] + 1)
+    varied = rng.normal(size=(len(x), len(sample))) @ (sample - sample.mean(0))
+    near = np.argwhere(np.triu(x @ x.T >= least_cosine, 1))
+    kinds = [(x, made_up_partners(x, rng.normal(size=x.shape), least_cosine)),
+             (x, made_up_partners(x, varied, least_cosine)), (x[near[:, 0]], x[near[:, 1]])]
+    visits = 1
+    for ours, partners in kinds:
+        if len(ours):
+            ranks = np.sort(visits_needed(index, ours, partners))
+            visits = max(visits, int(ranks[int(np.ceil(target_recall * len(ranks))) - 1]))
+    return MultiIndex(index.first, index.second, visits)
 
 
 def unit_vectors(column: pa.Array) -> np.ndarray:
@@ -112,10 +139,11 @@ def unit_vectors(column: pa.Array) -> np.ndarray:
 
 def place_vectors(vectors: DataFrame, index: MultiIndex) -> DataFrame:
     """One row per vector and cell: its own (``member``) and the higher ones that it visits."""
-    shared = vectors.sparkSession.sparkContext.broadcast(index)
+    # Plain values, since executors may not have this package.
+    shared = vectors.sparkSession.sparkContext.broadcast((index.first, index.second, index.visits))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
+        own = MultiIndex(*shared.value)
         for batch in batches:
             if batch.num_rows:
                 found = own.cells(unit_vectors(batch.column(3)), own.visits)
@@ -166,6 +194,27 @@ def linked_vectors(blocks: DataFrame, least_cosine: float) -> DataFrame:
         run, "node bigint, n bigint, other bigint")
 
 
+def find_links(distinct: DataFrame, least_cosine: float, target_recall: float) -> DataFrame:
+    """The links of ``(node, copies, label, vector)`` rows whose vectors have one length."""
+    sample = (distinct.orderBy(F.xxhash64("node"), "node").limit(SAMPLE_VECTORS)
+              .select("vector").toArrow().column(0).combine_chunks())
+    size = distinct.count()
+    codewords = max(4, int(np.ceil(size ** 0.25)), min(
+        int(np.sqrt(size / CELL_VECTORS)), SAMPLE_VECTORS // SAMPLE_PER_CODEWORD))
+    index = fit_index(unit_vectors(sample), codewords, least_cosine, target_recall)
+    placed = place_vectors(distinct, index)
+    parts = placed.groupBy("label", "cell").agg(
+        F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("parts"),
+        F.max("member").alias("used"), F.count("*").alias("n")).where("used and n > 1")
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    blocks = (placed.join(parts.drop("used", "n"), ["label", "cell"]).withColumn("part", part)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .select("label", "cell", F.least("part", "other").alias("left"),
+                      F.greatest("part", "other").alias("right"), "part", "node", "copies", "member",
+                      "vector"))
+    return linked_vectors(blocks, least_cosine).checkpoint()
+
+
 def similar_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE,
                     target_recall: float = TARGET_RECALL, id_column: str = "vec_id",
                     vector_column: str = "embedding", label_column: str = "label") -> DataFrame:
@@ -175,23 +224,20 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE,
     the index finds about ``target_recall`` of such pairs and never a false one. Equal vectors
     are compared once and always link. ``component_id`` is the smallest id reachable by links,
     the row's own included, and ``kept`` marks the row that has it. Rows with a null label and
-    vectors that are null, zero, or hold null or non-finite parts link with nothing, nor do
-    vectors of another length than most. Ids are unique integers (rows with a null id have a
+    vectors that are null, zero, or hold null or non-finite parts link with nothing. Vectors of
+    different lengths don't link; each length has an index of its own. Ids are unique integers (rows with a null id have a
     null component). Other columns are ignored; an empty table gives an empty result.
     """
-    spark = vectors.sparkSession
     rows = vectors.select(F.col(quoted(id_column)).cast("bigint").alias("id"),
                           F.col(quoted(label_column)).cast("string").alias("label"),
                           F.col(quoted(vector_column)).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda v: F.coalesce(~F.isnan(v) & (F.abs(v) < float("inf")), F.lit(False)))
     usable = (F.col("label").isNotNull() & F.col("id").isNotNull()
               & F.coalesce(finite & F.exists("vector", lambda v: v != 0), F.lit(False)))
-    length = (rows.where(usable).groupBy(F.size("vector").alias("n")).count()
-              .orderBy(F.desc("count"), "n").first())
-    if length is None:
+    lengths = [r["n"] for r in rows.where(usable).select(F.size("vector").alias("n")).distinct().collect()]
+    if not lengths:
         return rows.select(F.col("id").alias(id_column), F.lit(0).cast("bigint").alias("n_links"),
                            F.col("id").alias("component_id"), F.col("id").isNotNull().alias("kept"))
-    usable &= F.size("vector") == length["n"]
     keys = [F.when(usable, F.xxhash64(*columns)).alias(name) for name, columns in (
         ("key1", ("label", "vector")), ("key2", ("vector", "label")))]
     keyed = rows.select("id", "label", "vector", *keys)
@@ -199,21 +245,8 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE,
               .agg(F.min("id").alias("node"), F.count("*").alias("copies")).checkpoint())
     distinct = (keyed.join(groups.select("node", "copies"), F.col("id") == F.col("node"))
                 .select("node", "copies", "label", "vector"))
-    sample = (distinct.orderBy(F.xxhash64("node"), "node").limit(SAMPLE_VECTORS)
-              .select("vector").toArrow().column(0).combine_chunks())
-    codewords = max(4, int(np.ceil(groups.count() ** 0.25)))
-    index = fit_index(unit_vectors(sample), codewords, least_cosine, target_recall)
-    placed = place_vectors(distinct, index)
-    parts = placed.groupBy("label", "cell").agg(
-        F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("parts"),
-        F.max("member").alias("used"), F.count("*").alias("n")).where("used and n > 1")
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    blocks = (placed.join(parts.drop("used", "n"), ["label", "cell"]).withColumn("part", part)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select("label", "cell", F.least("part", "other").alias("left"),
-                      F.greatest("part", "other").alias("right"), "part", "node", "copies", "member",
-                      "vector"))
-    found = linked_vectors(blocks, least_cosine).checkpoint()
+    found = reduce(DataFrame.unionByName, [
+        find_links(distinct.where(F.size("vector") == n), least_cosine, target_recall) for n in sorted(lengths)])
     counts = found.groupBy("node").agg(F.sum("n").alias("others"))
     components = connected_components(found.where("other is not null").select("node", "other"))
     classes = (groups.join(counts, "node", "left").join(components, "node", "left")

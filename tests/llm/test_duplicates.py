@@ -6,11 +6,12 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from tessera.llm.components import connected_components
 from tessera.llm.repeats import deep_shallow_order, remove_repeats
 from tessera.llm.shingle_join import drop_near_duplicates, similar_documents
-from tessera.llm.vector_join import similar_vectors
+from tessera.llm.vector_join import TARGET_RECALL, fit_index, similar_vectors
 
 
 def classes(ids, links):
@@ -128,3 +129,29 @@ def test_repeats_equal_brute_force(spark):
         assert ([tuple(s) for s in got[i].spans], bytes(got[i].kept)) == (spans, kept)
     assert got[None].n_bytes == 0
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("rank", [4, 8, 32, 64])
+def test_index_finds_neighbours_of_correlated_vectors(rank):
+    """Partners differ within the directions that the vectors vary in, as real neighbours do."""
+    draw = np.random.default_rng(rank)
+    basis = draw.normal(size=(rank, 64))
+
+    def units(x):
+        return x / np.linalg.norm(x, axis=1)[:, None]
+
+    x = units(draw.normal(size=(6_000, rank)) @ basis)
+    index = fit_index(x[:4_000], 16, 0.93, TARGET_RECALL)
+    ours, noise = x[4_000:], units(draw.normal(size=(2_000, rank)) @ basis)
+    noise = units(noise - (noise * ours).sum(1)[:, None] * ours)
+    cosines = draw.uniform(0.931, 1, (2_000, 1))
+    partners = index.cells(cosines * ours + np.sqrt(1 - cosines ** 2) * noise, 1)
+    assert np.mean([own in cells for cells, (own,) in zip(index.cells(ours, index.visits), partners)]) > 0.95
+
+
+def test_vectors_of_rarer_lengths_link_too(spark):
+    rows = [(i, "a", [float(i), 1.0, 2.0]) for i in range(30)] + [
+        (100, "a", [1.0, 2.0]), (101, "a", [2.0, 4.0]), (102, "b", [1.0, 2.0]), (103, "a", [1.0])]
+    got = {r.vec_id: r for r in similar_vectors(
+        spark.createDataFrame(rows, "vec_id long, label string, embedding array<double>")).collect()}
+    assert (got[100].n_links, got[101].component_id, got[102].n_links, got[103].n_links) == (1, 100, 0, 0)
