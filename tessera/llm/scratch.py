@@ -10,6 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.session import scratch_path
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def scratch_table(spark: SparkSession, df: DataFrame, name: str) -> Iterator[DataFrame]:
     """``df`` written once as a Parquet table in a new folder, which is removed at the end.
@@ -21,5 +27,4 @@ def scratch_table(spark: SparkSession, df: DataFrame, name: str) -> Iterator[Dat
     try:
         yield spark.read.parquet(path)
     finally:
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        remove_folder(spark, path)

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import map_texts, quoted, sent_if_small, sorted_groups
+from tessera.llm.batches import map_texts, quoted, sent_if_small, sorted_groups, unused_name
 from tessera.llm.components import Forest, connected_components
 from tessera.llm.hashing import shingle_hashes, word_hashes
 from tessera.llm.scratch import scratch_table
@@ -148,12 +148,19 @@ def drop_near_duplicates(docs: DataFrame, words: int, percent: int, id_column: s
                          text_column: str = "text") -> DataFrame:
     """``docs`` with only the document of the smallest id from each group of similar ones.
 
-    All columns stay as they are. Documents without words stay, as do rows with a null id;
-    ids are unique, and rows that repeat one stay or go together.
+    All columns stay as they are, and documents without words stay. Of rows that repeat an id one
+    stays. A row with a null id is named by its text, so of equal texts without id one stays too.
     """
-    classes = similar_documents(docs, words, percent, id_column, text_column)
-    copies = classes.where(F.col("component_id") < F.col(quoted(id_column))).select(quoted(id_column))
-    return docs.join(copies, id_column, "left_anti").select(*map(quoted, docs.columns))
+    node = unused_name(docs, "node")
+    text = F.coalesce(F.col(quoted(text_column)), F.lit(""))
+    named = docs.withColumn(node, F.coalesce(F.col(quoted(id_column)).cast("bigint"), F.xxhash64(text)))
+    classes = similar_documents(named, words, percent, node, text_column)
+    kept = named.join(classes.where(F.col("component_id") < F.col(node)).select(node), node, "left_anti")
+    repeated = classes.groupBy(node).count().where("count > 1").select(node).checkpoint()
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, node, "left_anti").unionByName(
+            kept.join(repeated, node, "left_semi").dropDuplicates([node]))
+    return kept.select(*map(quoted, docs.columns))
 
 
 def similarity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
