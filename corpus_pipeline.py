@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.llm.decontamination import drop_leaks
 from tessera.llm.packing import default_tokenizer_path, pack_documents
 from tessera.llm.quality import fit_quality, reject_low_quality, training_labels
+from tessera.llm.scratch import remove_folder
 from tessera.llm.secret_scan import redact_secrets
 from tessera.llm.shingle_join import drop_near_duplicates
 from tessera.session import scratch_path
@@ -58,10 +59,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each result is stored under the checkpoint folder."""
-    docs = read_table(spark, tables_dir, "documents")
+    """Apply all stages to the documents.
+
+    Each result is stored under the checkpoint folder until the next one is written; the last stays.
+    """
+    docs, before = read_table(spark, tables_dir, "documents"), None
     for name, stage in STAGES:
         path = scratch_path(spark, name)
         stage(spark, docs, tables_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        if before:
+            remove_folder(spark, before)
+        docs, before = spark.read.parquet(path), path
     return docs
