@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import text as T
 from tessera.operators import posts as P
+from tessera.operators.tag_summaries import daily_summaries, top_tags_by
 from tessera.sources.tables import read_table
 
 # Search parameters of the collector: the tag, language and earliest creation time.
@@ -69,6 +70,12 @@ def hashtag_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.top_tags(hashtag_counts(spark, tables_dir), 5)
 
 
+def hashtag_span_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most used hashtags of each month, added up from daily summaries."""
+    daily = daily_summaries(_corpus(spark, tables_dir).select("file_name", "line", "created_at"))
+    return top_tags_by(daily, F.trunc("day", "month"), "month", 10)
+
+
 def genre_hashtag_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five most frequent hashtags within each genre."""
     runs = P.with_source(_tagged_runs(spark, tables_dir))
@@ -181,8 +188,8 @@ _RUNS = f"""runs AS (
   FROM (SELECT DISTINCT file_name, line FROM ({_FILM_LINES})))"""
 _TAGS = f"""{_RUNS},
 tags AS (
-  SELECT file_name, unnest(regexp_extract_all(cleaned, '#[A-Za-z0-9_]+')) AS tag FROM runs),
-plain AS (SELECT file_name, tag FROM tags WHERE regexp_full_match(tag, '#[A-Za-z0-9]+'))"""
+  SELECT file_name, line, unnest(regexp_extract_all(cleaned, '#[A-Za-z0-9_]+')) AS tag FROM runs),
+plain AS (SELECT file_name, line, tag FROM tags WHERE regexp_full_match(tag, '#[A-Za-z0-9]+'))"""
 _LABELS = f"""cleaned AS (
   SELECT DISTINCT file_name, {_duckdb_clean('line')} AS cleaned FROM ({_FILM_LINES})),
 stripped AS (
@@ -227,6 +234,16 @@ SELECT rank::INT AS rank, tag, n FROM (
   SELECT row_number() OVER (ORDER BY n DESC, tag) AS rank, tag, n FROM counts)
 WHERE rank <= 5"""
 
+# Exact counts; the summaries give the same as long as no day has more than 1,000 tags.
+HASHTAG_SPAN_JOB_SQL = f"""
+WITH {_TAGS},
+first_seen AS (SELECT file_name, line, min(created_at) AS first_at FROM post_lines GROUP BY 1, 2),
+counts AS (SELECT date_trunc('month', first_at)::DATE AS month, tag, count(*)::BIGINT AS n
+           FROM plain JOIN first_seen USING (file_name, line) GROUP BY 1, 2)
+SELECT month, rank::INT AS rank, tag, n FROM (
+  SELECT month, row_number() OVER (PARTITION BY month ORDER BY n DESC, tag) AS rank, tag, n FROM counts)
+WHERE rank <= 10"""
+
 GENRE_HASHTAG_TRENDS_SQL = f"""
 WITH {_TAGS},
 counts AS (SELECT split_part(file_name, '_', 1) AS genre, tag, count(*)::BIGINT AS n
