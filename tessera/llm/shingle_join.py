@@ -34,6 +34,7 @@ from tessera.llm.scratch import scratch_table
 from tessera.sources.tables import read_table
 
 WORDS, PERCENT = 4, 85
+LEAST_PERCENT = 50
 SAMPLED, OFFERED = 48, 32
 BLOCK_SHINGLES = 4_000_000
 # At most so many candidate documents (16 bytes each) are sent to all tasks to pick their sets.
@@ -123,8 +124,11 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     with fewer words is one shingle. Null, empty and blank texts have no shingles and link
     with nothing. Ids are integers; rows that repeat an id count as linked, and a null id has
     a null component unless it shares its set with others. Other columns are ignored; an
-    empty table gives an empty result.
+    empty table gives an empty result. ``percent`` is at least ``LEAST_PERCENT``, below which the
+    sampled shingles of similar documents could miss each other.
     """
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"percent must be at least {LEAST_PERCENT}")
     spark = docs.sparkSession
     source = docs.select(F.col(quoted(id_column)).cast("bigint").alias("id"),
                          F.col(quoted(text_column)).alias("text"))

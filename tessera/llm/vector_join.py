@@ -225,8 +225,8 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE,
     are compared once and always link. ``component_id`` is the smallest id reachable by links,
     the row's own included, and ``kept`` marks the row that has it. Rows with a null label and
     vectors that are null, zero, or hold null or non-finite parts link with nothing. Vectors of
-    different lengths don't link; each length has an index of its own. Ids are unique integers (rows with a null id have a
-    null component). Other columns are ignored; an empty table gives an empty result.
+    different lengths don't link; each length has an index of its own. Ids are unique integers
+    (rows with a null id have a null component). Other columns are ignored; an empty table gives an empty result.
     """
     rows = vectors.select(F.col(quoted(id_column)).cast("bigint").alias("id"),
                           F.col(quoted(label_column)).cast("string").alias("label"),

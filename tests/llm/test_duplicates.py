@@ -155,3 +155,9 @@ def test_vectors_of_rarer_lengths_link_too(spark):
     got = {r.vec_id: r for r in similar_vectors(
         spark.createDataFrame(rows, "vec_id long, label string, embedding array<double>")).collect()}
     assert (got[100].n_links, got[101].component_id, got[102].n_links, got[103].n_links) == (1, 100, 0, 0)
+
+
+def test_shingle_join_refuses_percentages_it_does_not_fit(spark):
+    docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    with pytest.raises(ValueError):
+        similar_documents(docs, 4, 30)
