@@ -10,9 +10,11 @@ it is reported when
   neighbouring symbols speaks against a uniform draw.
 
 An ordinary string keeps to one class of characters for a while and prefers some letters. By
-Markov's inequality, one that follows this model is 1 / FALSE_LEVEL times likelier as a random
-draw with a chance of at most FALSE_LEVEL. That holds for each string alone, so the rest of the
-text has no say in its verdict.
+Markov's inequality, one that follows this model is x times likelier as a random draw with a
+chance of at most 1 / x. How large x must be depends on how many strings were tested: a first
+pass counts the tested strings of the whole table by encoding, length and evidence, and each
+encoding and length gets the lowest limit at which at most a share of FALSE_SHARE of the reported
+strings is expected to be ordinary. A key's verdict therefore hangs on the table, not on its text.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +52,10 @@ ENCODINGS = {
 }
 RANK = {name: {c: i for i, c in enumerate(letters)} for name, letters in ENCODINGS.items()}
 
-FALSE_LEVEL = 0.01
+# The share of ordinary strings accepted among those reported of one encoding and length.
+FALSE_SHARE = 0.01
+# Longer strings share the limit of this length, and stronger evidence counts as this much.
+LONGEST, STRONGEST = 64, 60
 UNIFORM_LEVEL = 0.001
 # Ordinary strings, as counted in the names and paths of source code: how often (in thousandths)
 # a character of one class follows one of another, and each character's share of its class.
@@ -76,6 +81,9 @@ LOG_FOLLOWING = {(a, b): math.log(share / 1000) for a, row in FOLLOWING.items()
                  for b, share in zip(CLASSES, row)}
 
 FIELDS = "spans array<struct<kind:string, start:bigint, end:bigint>>"
+TESTED = "tested array<struct<encoding:string, length:int, evidence:int>>"
+# The least evidence that a string of an encoding and length needs.
+Limits = Mapping[tuple[str, int], int]
 
 
 def below(z: float) -> float:
@@ -129,41 +137,74 @@ def order_p(ranks: list[int], size: int) -> float:
     return min(1.0, 4 * min(below(-abs(runs - mean) / spread), below(-abs(serial))))
 
 
-def looks_random(string: str) -> bool:
-    """Whether the string passes the battery for its encoding."""
+def judge(string: str) -> tuple[str, int, int] | None:
+    """The string's encoding, length and evidence of being random; None if it has no encoding.
+
+    The evidence is a whole logarithm. It is 0 for a string that fails one of the tests.
+    """
     name = infer_encoding(string)
     if name is None:
-        return False
+        return None
     body, rank = string.rstrip("="), RANK[name]
-    if random_evidence(body, len(rank)) < -math.log(FALSE_LEVEL):
-        return False
+    length = min(len(body), LONGEST)
+    evidence = min(math.floor(random_evidence(body, len(rank))), STRONGEST)
+    if evidence <= 0:
+        return name, length, 0
     ranks = [rank[c] for c in body]
-    return min(uniform_p(ranks, len(rank)), order_p(ranks, len(rank))) >= UNIFORM_LEVEL
+    uniform = min(uniform_p(ranks, len(rank)), order_p(ranks, len(rank))) >= UNIFORM_LEVEL
+    return name, length, evidence if uniform else 0
 
 
-def random_spans(text: str) -> list[tuple[int, int]]:
-    """Spans of the strings that pass the battery."""
-    return [m.span() for m in CANDIDATE.finditer(text) if looks_random(m[0])]
+def least_evidence(counts: Iterable[tuple[int, int]]) -> int:
+    """The lowest limit that keeps to FALSE_SHARE, from ``(evidence, strings)`` of all tested.
 
+    Of ``n`` ordinary strings, at most ``n / exp(limit)`` are expected to reach a limit.
+    """
+    strings = dict(counts)
+    tested, reached = sum(strings.values()), 0
+    best = STRONGEST + 1
+    for limit in range(STRONGEST, 0, -1):
+        reached += strings.get(limit, 0)
+        if tested * math.exp(-limit) <= FALSE_SHARE * reached:
+            best = limit
+    return best
 
-def find_secrets(text: str) -> list[tuple[str, int, int]]:
-    """All secrets of a text as (kind, start, end) in code points, by start, then kind.
 
-    Matches of one kind don't overlap; a random string inside another span isn't repeated.
-    """
+# For a string that is judged alone.
+ALONE = least_evidence([(STRONGEST, 1)])
+
+
+def known_secrets(text: str) -> list[tuple[str, int, int]]:
+    """The secrets of known form as (kind, start, end); matches of one kind don't overlap."""
     known = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_ASSIGNED]
     known += [("access", *m.span()) for m in ACCESS.finditer(text)
               if m.end() - m.start() >= LEAST_ACCESS]
-    known += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known += [("random", a, b) for a, b in random_spans(text)
-              if not any(s <= a and b <= e for _, s, e in known)]
-    return sorted(known, key=lambda k: (k[1], KINDS.index(k[0])))
+    return known + [("hex", *m.span()) for m in HEX.finditer(text)]
+
 
+def judged_strings(text: str, known: list[tuple[str, int, int]]
+                   ) -> list[tuple[int, int, tuple[str, int, int]]]:
+    """Start, end and judgement of each string with an encoding that lies in no known secret."""
+    found = [(*m.span(), judge(m[0])) for m in CANDIDATE.finditer(text)
+             if not any(s <= m.start() and m.end() <= e for _, s, e in known)]
+    return [f for f in found if f[2]]
+
+
+def find_secrets(text: str, limits: Limits | None = None) -> list[tuple[str, int, int]]:
+    """All secrets of a text as (kind, start, end) in code points, by start, then kind.
 
-def redact(text: str, mark: str) -> str:
+    ``limits`` comes from ``evidence_limits``; without it each string is judged alone.
+    """
+    limits, found = limits or {}, known_secrets(text)
+    found += [("random", a, b) for a, b, (name, length, evidence) in judged_strings(text, found)
+              if evidence >= limits.get((name, length), ALONE)]
+    return sorted(found, key=lambda k: (k[1], KINDS.index(k[0])))
+
+
+def redact(text: str, mark: str, limits: Limits | None = None) -> str:
     """The text with ``mark`` in place of each stretch covered by secrets."""
     parts, at, end = [], 0, -1
-    for _, start, stop in find_secrets(text):
+    for _, start, stop in find_secrets(text, limits):
         if start > end:
             if end >= 0:
                 at = end
@@ -172,6 +213,24 @@ def redact(text: str, mark: str) -> str:
     return "".join(parts) + text[max(end, 0):]
 
 
+def evidence_limits(docs: DataFrame, text_column: str = "text") -> dict[tuple[str, int], int]:
+    """The least evidence per encoding and length, from counts over all texts of the table.
+
+    The counts have one row per encoding, length and evidence, however large the table is.
+    """
+    def build() -> Callable[[bytes], tuple]:
+        def judged(text: bytes) -> tuple:
+            words = text.decode("utf-8", "replace")
+            return ([j for _, _, j in judged_strings(words, known_secrets(words))],)
+        return judged
+
+    tested = map_texts(docs, text_column, build, TESTED).select(F.inline("tested"))
+    counts: dict[tuple[str, int], list[tuple[int, int]]] = {}
+    for name, length, evidence, n in tested.groupBy("encoding", "length", "evidence").count().collect():
+        counts.setdefault((name, length), []).append((evidence, n))
+    return {key: least_evidence(found) for key, found in counts.items()}
+
+
 def scan_secrets(docs: DataFrame, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """The id and ``spans`` (kind, start, end in code points, end exclusive) of each text.
@@ -179,8 +238,10 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id",
     A null or empty text has no spans; repeated rows each get their result; other columns are
     ignored; an empty table gives an empty result.
     """
+    limits = evidence_limits(docs, text_column)
+
     def build() -> Callable[[bytes], tuple]:
-        return lambda text: (find_secrets(text.decode("utf-8", "replace")),)
+        return lambda text: (find_secrets(text.decode("utf-8", "replace"), limits),)
 
     return map_texts(docs, text_column, build, FIELDS, [id_column])
 
@@ -190,8 +251,10 @@ def redact_secrets(docs: DataFrame, text_column: str = "text", mark: str = "[sec
 
     Null texts stay null and texts without secrets stay as they are.
     """
+    limits = evidence_limits(docs, text_column)
+
     def build() -> Callable[[bytes], tuple]:
-        return lambda text: (redact(text.decode("utf-8", "replace"), mark),)
+        return lambda text: (redact(text.decode("utf-8", "replace"), mark, limits),)
 
     name = unused_name(docs, "redacted")
     out = map_texts(docs, text_column, build, f"{name} string", docs.columns)
