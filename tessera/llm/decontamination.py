@@ -28,6 +28,8 @@ REPLACED_PERCENT = 15
 # a stretch of the overlap must reach LEAST_SCORE.
 REPLACED = 2
 LEAST_SCORE = 12
+# Texts are searched in pieces of so many places.
+PIECE = 500
 # Benchmarks with at most so many seeds (of about 50 bytes in memory) are sent to all tasks.
 MAX_SENT_SEEDS = 2_000_000
 
@@ -44,10 +46,31 @@ def seed(words: Column, at: Column, mask: str) -> Column:
     return F.when(inside, F.xxhash64(F.lit(int(mask, 2)), *[F.get(words, at + i) for i in places]))
 
 
-def with_seeds(df: DataFrame, masks: Sequence[str]) -> DataFrame:
-    """One row per place ``at`` in ``words`` and mask, with its ``seed``."""
+def in_pieces(texts: DataFrame, masks: Sequence[str], longest: int) -> DataFrame:
+    """``(id, words, skipped, first, last)``: the texts in pieces of at most ``PIECE`` places.
+
+    Every hit of a seed carries the words around it, so these must not be a long text's whole list.
+    ``words`` are those that an item of up to ``longest`` words can touch from the piece's places,
+    ``skipped`` is the number of words before them, and the places are ``first`` to ``last`` in them.
+    """
+    shortest, reach = min(map(len, masks)), max(longest, *map(len, masks))
+    starts = F.sequence(F.lit(0), F.size("words") - shortest, F.lit(PIECE))
+
+    def piece(start: Column) -> Column:
+        skipped = F.greatest(F.lit(0), start - reach)
+        last = F.least(start + PIECE - 1, F.size("words") - shortest)
+        return F.struct(F.slice("words", skipped + 1, last + reach - skipped).alias("words"),
+                        skipped.alias("skipped"), (start - skipped).alias("first"),
+                        (last - skipped).alias("last"))
+
+    return texts.where(F.size("words") >= shortest).select("id", F.inline(F.transform(starts, piece)))
+
+
+def with_seeds(df: DataFrame, masks: Sequence[str], places: Column | None = None) -> DataFrame:
+    """One row per place ``at`` in ``words`` (or of ``places``) and mask, with its ``seed``."""
     shortest = min(map(len, masks))
-    places = F.sequence(F.lit(0), F.size("words") - shortest)
+    if places is None:
+        places = F.sequence(F.lit(0), F.size("words") - shortest)
     at = df.where(F.size("words") >= shortest).withColumn("at", F.explode(places))
     seeds = F.array(*[seed(F.col("words"), F.col("at"), m) for m in masks])
     return at.withColumn("seed", F.explode(seeds)).where(F.col("seed").isNotNull())
@@ -107,10 +130,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
              .agg(F.first("words").alias("item_list")))
     texts = docs.select(F.col(quoted(id_column)).alias("id"),
                         word_list(F.col(quoted(text_column))).alias("words"))
+    longest = items.agg(F.max(F.size("words"))).first()[0] or 0
+    pieces = in_pieces(texts, masks, longest)
     start = F.col("at") - F.col("item_at")
-    found = (with_seeds(texts, masks).join(sent_if_small(seeds, MAX_SENT_SEEDS), "seed")
+    found = (with_seeds(pieces, masks, F.sequence("first", "last"))
+             .join(sent_if_small(seeds, MAX_SENT_SEEDS), "seed")
              .select("id", "item", F.size("item_list").alias("item_words"),
-                     start.alias("first_word"),
+                     (F.col("skipped") + start).alias("first_word"),
                      overlap(F.col("words"), start, F.col("item_list")).alias("found")))
     best = F.max(F.struct("found", (-F.col("first_word")).alias("place"), "item_words"))
     # The condition stands after the aggregation: as a condition of the join it would take the
