@@ -15,6 +15,8 @@ from tessera.session import checkpoint_root
 
 BASE, PASSED_ON = 0.15, 0.85
 BLOCK = 10_000
+# Two-step paths that one task gets, about.
+PATHS = 3_000_000
 
 
 def _every(blocks: Column) -> Column:
@@ -58,24 +60,36 @@ def link_scores(edges: DataFrame, tolerance: float = 0.001, block: int = BLOCK)
             return scores
 
 
-def suggest_links(edges: DataFrame, k: int = 10, block: int = BLOCK) -> DataFrame:
+def suggest_links(edges: DataFrame, k: int = 10, block: int = BLOCK, most: int = PATHS) -> DataFrame:
     """``(id, rank, suggested, n)``: whom ``n`` of a person's links list, but not the person.
 
     Per person the ``k`` most listed, ties by id ascending. Two-step paths meet at the person in
-    the middle, whose followers are dealt into blocks. They are counted where they arise, so
-    counts and not paths are shuffled; the links that exist already travel with them as marks.
+    the middle, whose followers are dealt into blocks. There are far more paths than links, so the
+    number of tasks follows that of the paths, about ``most`` each; so do the blocks, and the parts
+    into which the candidates of a person with very many paths are dealt. A person's other paths
+    are counted in one place; the links that exist already travel with them as marks.
     """
-    followers = edges.groupBy(F.col("dst").alias("middle")).agg(
-        F.ceil(F.count(F.lit(1)) / block).cast("bigint").alias("blocks"))
-    first = edges.select("src", F.col("dst").alias("middle")).join(followers, "middle").select(
-        F.col("src").alias("id"), "middle", F.pmod(F.xxhash64("src"), F.col("blocks")).alias("block"))
+    followers = edges.groupBy(F.col("dst").alias("middle")).agg(F.count(F.lit(1)).alias("followers"))
+    links = edges.groupBy(F.col("src").alias("middle")).agg(F.count(F.lit(1)).alias("links"))
+    through = F.col("followers") * F.col("links")
+    middles = followers.join(links, "middle").select("middle", "links", through.alias("paths"), F.greatest(
+        F.ceil(F.col("followers") / block), F.ceil(through / most)).cast("bigint").alias("blocks"))
+    total = middles.agg(F.sum("paths")).first()[0] or 0
+    tasks = max(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // most))
+    first = edges.select(F.col("src").alias("id"), F.col("dst").alias("middle")).join(middles, "middle")
+    # At most one person for every ``most`` paths, so these are few.
+    busy = first.groupBy("id").agg(F.ceil(F.sum("links") / most).cast("bigint").alias("parts")).where("parts > 1")
+    first = first.select("id", "middle", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"))
     second = edges.select(F.col("src").alias("middle"), F.col("dst").alias("suggested")).join(
-        followers, "middle").select("middle", "suggested", _every(F.col("blocks")).alias("block"))
-    paths = first.join(second, ["middle", "block"]).where(F.col("id") != F.col("suggested")).select(
-        "id", "suggested", F.lit(1).alias("n"), F.lit(False).alias("listed"))
+        middles, "middle").select("middle", "suggested", _every(F.col("blocks")).alias("block"))
+    paths = first.repartition(tasks, "middle", "block").join(second, ["middle", "block"]).where(
+        F.col("id") != F.col("suggested")).select("id", "suggested", F.lit(1).alias("n"), F.lit(False).alias("listed"))
     known = edges.select(F.col("src").alias("id"), F.col("dst").alias("suggested"),
                          F.lit(0).alias("n"), F.lit(True).alias("listed"))
-    counts = paths.unionByName(known).groupBy("id", "suggested").agg(
+    part = F.pmod(F.xxhash64("suggested"), F.coalesce("parts", F.lit(1))).alias("part")
+    dealt = paths.unionByName(known).join(F.broadcast(busy), "id", "left").select(
+        "id", part, "suggested", "n", "listed").repartition(tasks, "id", "part")
+    counts = dealt.groupBy("id", "part", "suggested").agg(
         F.sum("n").alias("n"), F.max("listed").alias("listed"))
     ranked = top_k_per_group(counts.where(~F.col("listed")), ["id"], k,
                              [F.col("n").desc(), F.col("suggested").asc()])

@@ -39,9 +39,7 @@ def test_scores_equal_the_direct_solution(spark, block):
     assert max(abs(scores[i] / exact[place[i]] - 1) for i in ids) < 0.001
 
 
-@pytest.mark.parametrize("block", [10_000, 7])
-def test_suggestions_equal_a_search_of_all_paths(spark, block):
-    edges = popular_graph()
+def searched(edges):
     lists = {}
     for src, dst in edges:
         lists.setdefault(src, set()).add(dst)
@@ -50,8 +48,24 @@ def test_suggestions_equal_a_search_of_all_paths(spark, block):
         counts = Counter(b for c in listed for b in lists.get(c, ()) if b != person and b not in listed)
         best = sorted(counts.items(), key=lambda item: (-item[1], item[0]))[:10]
         expected |= {(person, rank, b, n) for rank, (b, n) in enumerate(best, 1)}
+    return expected
+
+
+@pytest.mark.parametrize("block", [10_000, 7])
+def test_suggestions_equal_a_search_of_all_paths(spark, block):
+    edges = popular_graph()
     got = suggest_links(spark.createDataFrame(edges, "src long, dst long"), block=block)
-    assert {tuple(r) for r in got.collect()} == expected
+    assert {tuple(r) for r in got.collect()} == searched(edges)
+
+
+def test_tasks_follow_the_number_of_two_step_paths(spark):
+    """Few paths a task: more tasks than usual, and busy people's candidates are dealt into parts."""
+    edges = popular_graph()
+    got = suggest_links(spark.createDataFrame(edges, "src long, dst long"), most=500)
+    assert {tuple(r) for r in got.collect()} == searched(edges)
+    out, into = Counter(src for src, _ in edges), Counter(dst for _, dst in edges)
+    tasks = -(-sum(into[i] * out[i] for i in into) // 500)
+    assert tasks > 8 and f", {tasks})" in got._jdf.queryExecution().executedPlan().toString()
 
 
 def test_no_edges_give_no_rows(spark):
