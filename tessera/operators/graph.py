@@ -195,11 +195,11 @@ def _cut(df: DataFrame) -> DataFrame:
 def held_by(df: DataFrame, *keys: str) -> DataFrame:
     """``df`` shuffled by ``keys`` once and kept on the executors for the joins of a loop.
 
-    Spark knows how the kept rows are partitioned, so a join on all ``keys`` moves only its other
-    side. What a lost executor held is computed again. The caller unpersists the result.
+    Spark knows how the kept rows are partitioned and sorted, so a join on all ``keys`` moves and
+    sorts only its other side. What a lost executor held is computed again. The caller unpersists the result.
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    held = df.repartition(partitions, *keys).persist()
+    held = df.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
     held.count()
     return held
 

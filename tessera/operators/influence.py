@@ -41,23 +41,24 @@ def link_scores(edges: DataFrame, tolerance: float = 0.001, block: int = BLOCK)
     dealt = edges.join(people.select(F.col("id").alias("src"), "blocks"), "src").select(
         "src", F.pmod(F.xxhash64("dst"), F.col("blocks")).alias("block"), "dst")
     dealt = held_by(dealt, "src", "block")
-    scores = people.select("id", F.lit(1.0).alias("score"))
+    state = people.select("id", "links", "blocks", F.lit(1.0).alias("score"))
     while True:
-        shares = scores.join(people, "id").where(F.col("links") > 0).select(
+        shares = state.where(F.col("links") > 0).select(
             F.col("id").alias("src"), _every(F.col("blocks")).alias("block"),
             (F.col("score") / F.col("links")).alias("share"))
         received = dealt.join(shares, ["src", "block"]).groupBy(F.col("dst").alias("id")).agg(
             F.sum("share").alias("received"))
-        after = people.join(scores, "id").join(received, "id", "left").select(
-            "id", (BASE + PASSED_ON * F.coalesce("received", F.lit(0.0))).alias("score"),
+        after = state.join(received, "id", "left").select(
+            "id", "links", "blocks",
+            (BASE + PASSED_ON * F.coalesce("received", F.lit(0.0))).alias("score"),
             F.col("score").alias("before"))
         after = after.checkpoint()
         moved = after.agg(F.max(F.abs(F.col("score") - F.col("before")))).first()[0]
-        scores = after.select("id", "score")
+        state = after.drop("before")
         if moved is None or moved <= tolerance * BASE:
             people.unpersist()
             dealt.unpersist()
-            return scores
+            return state.select("id", "score")
 
 
 def suggest_links(edges: DataFrame, k: int = 10, block: int = BLOCK, most: int = PATHS) -> DataFrame:

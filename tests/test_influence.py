@@ -10,8 +10,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.jobs import friend_rank, friend_suggestions
+from tessera.operators.graph import held_by
 from tessera.operators.influence import link_scores, suggest_links
 
 
@@ -68,6 +70,20 @@ def test_tasks_follow_the_number_of_two_step_paths(spark):
     assert tasks > 8 and f", {tasks})" in got._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_held_for_a_loop_are_sorted_once(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    held = held_by(spark.range(100).select("id", (F.col("id") % 7).alias("k")), "k")
+    try:
+        joined = held.join(spark.range(7).withColumnRenamed("id", "k"), "k")
+        assert joined.count() == 100
+        plan = joined._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        above = plan.split("InMemoryRelation")[0]
+        assert "SortMergeJoin" in above and "Sort [" not in above and "Exchange" not in above
+    finally:
+        held.unpersist()
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_no_edges_give_no_rows(spark):
     empty = spark.createDataFrame([], "src long, dst long")
     assert link_scores(empty).count() == suggest_links(empty).count() == 0
