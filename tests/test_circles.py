@@ -10,6 +10,7 @@ import random
 import pytest
 
 from tessera.jobs import friend_circles
+from tessera.operators import circles as search
 from tessera.operators.circles import circles
 
 SCHEMA = "src long, dst long"
@@ -45,6 +46,17 @@ def test_circles_equal_a_search(spark, block, turned):
     assert len(got) == len(set(got)) and set(got) == expected(edges)
 
 
+def test_long_paths_through_circles_take_few_tables(spark, monkeypatch):
+    ids = random.Random(2).sample(range(75), 75)
+    rings = [ids[i:i + 5] for i in range(0, 75, 5)]
+    edges = [(ring[i], ring[(i + 1) % 5]) for ring in rings for i in range(5)]
+    edges += [(a[-1], b[0]) for a, b in zip(rings, rings[1:])]
+    written, stored = [], search.stored
+    monkeypatch.setattr(search, "stored", lambda df: written.append(1) or stored(df))
+    assert {tuple(r) for r in circles(spark.createDataFrame(edges, SCHEMA)).collect()} == expected(edges)
+    assert len(written) < 40
+
+
 def test_no_edges_give_no_rows(spark):
     assert circles(spark.createDataFrame([], SCHEMA)).count() == 0
 
