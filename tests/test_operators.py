@@ -10,12 +10,14 @@ import math
 import os
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tessera.functions import lexicon as Lx
 from tessera.functions import text as T
 from tessera.operators import graph as G
 from tessera.operators import ml as L
+from tessera.operators import overlaps
 from tessera.operators import posts as P
 from tessera.operators import relational as R
 from tessera.plans import friends, learning
@@ -76,6 +78,34 @@ def test_common_neighbours_of_any_popularity(spark):
     assert found == [{k: tuple(sorted(v)) for k, v in brute.items()}] * 3
 
 
+def test_common_neighbours_shuffle_lists_and_not_pairs(spark):
+    df = spark.createDataFrame([(1, 3), (2, 3), (None, 3), (4, None)], "src bigint, dst bigint")
+    pairs = G.common_neighbours(df)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange" in line]
+    assert shuffled and not any("a#" in line or "b#" in line for line in shuffled)
+    assert "Join" not in plan
+    assert [tuple(r) for r in pairs.collect()] == [(1, 2, [3])]
+
+
+def test_shared_entries_in_parts(monkeypatch):
+    rng = random.Random(5)
+    lists = {i: sorted(rng.sample(range(100, 130), rng.randrange(1, 12))) for i in range(40)}
+    first, second = range(0, 40, 2), range(1, 40, 2)
+    rows = [(0, overlaps.BOTH, i) for i in first]
+    rows += [(1, overlaps.FIRST, i) for i in first] + [(1, overlaps.SECOND, i) for i in second]
+    rows += [(2, overlaps.SECOND, i) for i in second]  # nobody there to meet them
+    batches = pa.table({"meeting": [r[0] for r in rows], "side": [r[1] for r in rows],
+                        "id": [r[2] for r in rows], "list": [lists[r[2]] for r in rows]}).to_batches(7)
+    want = {(a, b): sorted(set(lists[a]) & set(lists[b])) for a in range(40) for b in range(a + 1, 40)
+            if (a % 2 == 0 or b % 2 == 0) and set(lists[a]) & set(lists[b])}
+    for at_once in (1, 50, 1_000_000):
+        monkeypatch.setattr(overlaps, "ENTRIES_AT_ONCE", at_once)
+        found = [r for batch in overlaps.shared_entries(batches) for r in batch.to_pylist()]
+        assert len(found) == len(want)
+        assert {(r["a"], r["b"]): r["common"] for r in found} == want
+
+
 def test_edges_from_tokens_odd_tokens(spark):
     lines = spark.createDataFrame([("1:2  1:3\t1:2 x 4: :5 7:7",), ("",), ("2:1",)], "line string")
     got = sorted(tuple(r) for r in G.edges_from_tokens(lines).collect())
